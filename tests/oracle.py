@@ -23,7 +23,7 @@ def duckdb_result(sql: str, feed_dir: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
@@ -47,7 +47,7 @@ def _norm(v):
 def rows_of(pdf: pd.DataFrame) -> list[tuple]:
     out = []
     for rec in pdf.itertuples(index=False, name=None):
-        out.append(tuple(None if (isinstance(x, float) and math.isnan(x)) or x is pd.NaT else _norm(x) for x in rec))
+        out.append(tuple(_norm(x) for x in rec))
     return out
 
 
