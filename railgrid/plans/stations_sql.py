@@ -12,7 +12,7 @@ CALL_STATION = """call_station AS (
 # Service-time minutes when the text is a valid H:MM:SS or HH:MM:SS up to hour 47.
 MINUTES_OF = (
     "CASE WHEN regexp_full_match({t}, '[0-9]{{1,2}}:[0-5][0-9]:[0-5][0-9]') "
-    "AND split_part({t}, ':', 1)::INT <= 47 "
+    "AND TRY_CAST(split_part({t}, ':', 1) AS INT) <= 47 "
     "THEN split_part({t}, ':', 1)::BIGINT * 60 + split_part({t}, ':', 2)::BIGINT END"
 )
 
