@@ -254,3 +254,25 @@ def transfer_consistency(spark: SparkSession, feed_dir: str) -> DataFrame:
         F.coalesce("to_ok", F.lit(False)).alias("to_ok"),
     )
     return out.where(~F.col("from_ok") | ~F.col("to_ok"))
+
+
+def route_stop_patterns(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Distinct ordered stop sequences run on each route, with the trips using each.
+
+    A trip's pattern is the list of its stop_ids ordered by stop_sequence
+    (NULL entries kept); only trips on a route in routes, with calls, count.
+    The list is built per trip from that trip's calls only.
+    """
+    routes = loaded(spark, feed_dir, "routes", ["route_id"]).where(F.col("route_id").isNotNull())
+    trips = loaded(spark, feed_dir, "trips", ["trip_id", "route_id"]).join(routes, "route_id", "left_semi")
+    st = _calls(spark, feed_dir, ["trip_id", "stop_sequence", "stop_id"]).where(F.col("stop_sequence").isNotNull())
+    per_trip = st.groupBy("trip_id").agg(
+        F.sort_array(F.collect_list(F.struct("stop_sequence", "stop_id"))).alias("_calls")
+    )
+    pattern = F.transform("_calls", lambda c: c["stop_id"])
+    return (
+        per_trip.join(trips, "trip_id")
+        .groupBy("route_id", pattern.alias("pattern"))
+        .agg(F.count(F.lit(1)).alias("trip_count"))
+        .select("route_id", "pattern", F.size("pattern").cast("int").alias("calls"), "trip_count")
+    )

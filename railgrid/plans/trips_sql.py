@@ -128,3 +128,14 @@ checked AS (
     FROM l_transfers t WHERE from_trip_id IS NOT NULL AND to_trip_id IS NOT NULL)
 SELECT * FROM checked WHERE NOT from_ok OR NOT to_ok
 """
+
+ROUTE_STOP_PATTERNS_SQL = f"""
+WITH {LOADED_ROUTES}, {LOADED_TRIPS}, {LOADED_STOP_TIMES},
+patterns AS (
+    SELECT trip_id, list(stop_id ORDER BY stop_sequence) AS pattern FROM l_stop_times
+    WHERE trip_id IS NOT NULL AND stop_sequence IS NOT NULL GROUP BY trip_id)
+SELECT t.route_id, p.pattern, len(p.pattern)::INTEGER AS calls, count(*) AS trip_count
+FROM patterns p JOIN l_trips t ON t.trip_id = p.trip_id
+WHERE t.route_id IN (SELECT route_id FROM l_routes)
+GROUP BY t.route_id, p.pattern
+"""

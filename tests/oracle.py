@@ -52,7 +52,7 @@ def rows_of(pdf: pd.DataFrame) -> list[tuple]:
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    return tuple((x is None, type(x).__name__, repr(x)) for x in row)
 
 
 def assert_same(spark_df, sql: str, feed_dir: str, ordered: bool = False) -> int:
