@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from railgrid.sources.feed import spec
+from railgrid.sources.feed import FEED, spec
 
 COMMIT_SCHEMA = T.StructType(
     [
@@ -117,25 +117,39 @@ class FeedStore:
         return f"{self.table_path(name)}/load_id={load_id}/attempt={attempt}"
 
     def write_attempt(self, name: str, load_id: str, df: DataFrame) -> str:
-        """Write rows as a new attempt of (table, load); returns the attempt id. Not yet visible."""
+        """Write rows as a new attempt of (table, load); returns the attempt id. Not yet visible.
+
+        Feed tables are cast to their declared columns; other tables (such as
+        report increments) are written as they are.
+        """
         attempt = uuid.uuid4().hex
-        typed = df.select(*[F.col(c).cast(t).alias(c) for c, t in spec(name).columns])
-        typed.write.mode("errorifexists").parquet(self.attempt_path(name, load_id, attempt))
+        if name in FEED:
+            df = df.select(*[F.col(c).cast(t).alias(c) for c, t in spec(name).columns])
+        df.write.mode("errorifexists").parquet(self.attempt_path(name, load_id, attempt))
         return attempt
 
     def commit(self, name: str, load_id: str, attempt: str, rows_read: int, rows_inserted: int, status: str) -> None:
         """Make an attempt visible by appending its row to the commit log."""
-        row = [(name, load_id, attempt, int(rows_read), int(rows_inserted), status)]
-        self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.commit_path)
+        self.commit_many([(name, load_id, attempt, rows_read, rows_inserted, status)])
+
+    def commit_many(self, entries: list[tuple[str, str, str, int, int, str]]) -> None:
+        """Commit several attempts with one append, so they become visible together."""
+        rows = [(n, lid, att, int(r), int(i), st) for n, lid, att, r, i, st in entries]
+        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.commit_path)
 
     def attempt_rows(self, name: str, load_id: str, attempt: str) -> int:
         return self.spark.read.parquet(self.attempt_path(name, load_id, attempt)).count()
 
-    def read(self, name: str, log=None) -> DataFrame:
-        """The committed rows of a stored table, with the declared columns."""
-        table = spec(name)
+    def read(self, name: str, log=None, schema: T.StructType | str | None = None) -> DataFrame:
+        """The committed rows of a stored table (declared columns for feed tables)."""
         entries = (log if log is not None else self.committed_all()).get(name, [])
         paths = [self.attempt_path(name, load_id, attempt) for load_id, attempt, *_ in entries]
+        if name in FEED:
+            table = spec(name)
+            if not paths:
+                return self.spark.createDataFrame([], table.raw_schema)
+            return self.spark.read.schema(table.raw_schema).parquet(*paths).select(*table.column_names)
         if not paths:
-            return self.spark.createDataFrame([], table.raw_schema)
-        return self.spark.read.schema(table.raw_schema).parquet(*paths).select(*table.column_names)
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        return reader.parquet(*paths)
