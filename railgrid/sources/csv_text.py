@@ -44,8 +44,18 @@ def read_feed_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
         raise ValueError(f"{name}: unknown columns {sorted(unknown)}")
     cols = []
     for c, t in table.columns:
-        if c in text.columns:
-            cols.append(F.col(c) if t.typeName() == "string" else F.col(c).try_cast(t).alias(c))
-        else:
+        if c not in text.columns:
             cols.append(F.lit(None).cast(t).alias(c))
+        elif t.typeName() == "string":
+            cols.append(F.col(c))
+        elif t.typeName() == "long":
+            cols.append(integral_text(F.col(c)).alias(c))
+        else:
+            cols.append(F.col(c).try_cast(t).alias(c))
     return text.select(*cols)
+
+
+def integral_text(text):
+    """A whole number from text: ``7`` and ``7.0`` give 7; anything else gives NULL."""
+    whole = F.regexp_extract(text, r"^\s*([+-]?[0-9]+)(\.0*)?\s*$", 1)
+    return F.coalesce(text.try_cast("bigint"), F.when(whole != "", whole.try_cast("bigint")))
