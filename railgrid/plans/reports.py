@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from railgrid.functions import clock_hour, contains_any_ascii_ci, percent_half_up
 from railgrid.operators.calendar import active_dates, service_date_counts
-from railgrid.sources.loaded import loaded
+from railgrid.sources.loaded import first_values, loaded
 
 CENTRAL_STATION_NAMES = ("Brussels-Central", "Bruxelles-Central", "Brussel-Centraal")
 
@@ -38,10 +38,12 @@ def peak_hour(spark: SparkSession, feed_dir: str) -> DataFrame:
     included, without weighting by operating days. Times past midnight fold
     back into 0-23 (``25:10:00`` is hour 1). Busiest hour first.
     """
-    st = loaded(spark, feed_dir, "stop_times", ["departure_time"])
+    firsts = first_values(
+        spark, feed_dir, "stop_times", {"hour_of_day": clock_hour("departure_time")}, ["departure_time"]
+    )
     return (
-        st.where(F.col("departure_time").isNotNull())
-        .groupBy(clock_hour("departure_time").alias("hour_of_day"))
+        firsts.where(F.col("hour_of_day").isNotNull())
+        .groupBy("hour_of_day")
         .agg(F.count(F.lit(1)).alias("departure_count"))
         .orderBy(F.desc("departure_count"), F.asc("hour_of_day"))
     )
@@ -82,21 +84,6 @@ def platform_bottlenecks(
     )
 
 
-def trip_origins(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """``(trip_id, first_sequence, departure_time, ...)``: each trip's lowest-sequence call."""
-    st = loaded(spark, feed_dir, "stop_times", ["trip_id", "stop_sequence", "departure_time"])
-    first = (
-        st.where(F.col("trip_id").isNotNull() & F.col("stop_sequence").isNotNull())
-        .groupBy("trip_id")
-        .agg(F.min(F.struct("stop_sequence", "departure_time")).alias("_o"))
-    )
-    return first.select(
-        "trip_id",
-        F.col("_o.stop_sequence").alias("first_sequence"),
-        F.col("_o.departure_time").alias("departure_time"),
-    )
-
-
 def morning_destinations(
     spark: SparkSession, feed_dir: str, before: str = "12:00:00", k: int = 3
 ) -> DataFrame:
@@ -106,7 +93,20 @@ def morning_destinations(
     is compared as text, so ``7:05:00`` is not before noon. A trip whose
     origin has no time does not count.
     """
-    origins = trip_origins(spark, feed_dir).where(F.col("departure_time") < F.lit(before))
+    # Per call of the loaded form: whether it departs before the cutoff
+    # (NULL without a time); per trip, that flag at the lowest sequence.
+    calls = first_values(
+        spark,
+        feed_dir,
+        "stop_times",
+        {"_early": F.col("departure_time") < F.lit(before)},
+        ["departure_time"],
+    ).where(F.col("trip_id").isNotNull() & F.col("stop_sequence").isNotNull())
+    origins = (
+        calls.groupBy("trip_id")
+        .agg(F.min_by("_early", "stop_sequence").alias("_early"))
+        .where(F.col("_early"))
+    )
     trips = loaded(spark, feed_dir, "trips", ["trip_id", "trip_headsign"]).where(
         F.col("trip_headsign").isNotNull()
     )
@@ -350,10 +350,12 @@ def peak_hour_by_operating_days(spark: SparkSession, feed_dir: str) -> DataFrame
     Calls are first counted per (trip, hour), then joined to trips and to the
     per-service date counts, so neither join carries raw calls.
     """
-    st = loaded(spark, feed_dir, "stop_times", ["trip_id", "departure_time"])
+    firsts = first_values(
+        spark, feed_dir, "stop_times", {"hour_of_day": clock_hour("departure_time")}, ["departure_time"]
+    )
     per_trip_hour = (
-        st.where(F.col("departure_time").isNotNull() & F.col("trip_id").isNotNull())
-        .groupBy("trip_id", clock_hour("departure_time").alias("hour_of_day"))
+        firsts.where(F.col("hour_of_day").isNotNull() & F.col("trip_id").isNotNull())
+        .groupBy("trip_id", "hour_of_day")
         .agg(F.count(F.lit(1)).alias("_calls"))
     )
     trips = loaded(spark, feed_dir, "trips", ["trip_id", "service_id"]).where(F.col("trip_id").isNotNull())

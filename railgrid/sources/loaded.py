@@ -176,6 +176,54 @@ def loaded(
     return out.select(*need, *(list(ORDER) if keep_order else []))
 
 
+# Files beyond this many are numbered through a join with the listed files
+# instead of a literal array in the plan.
+MAX_LITERAL_FILES = 2000
+ROW_BITS = 40
+
+
+def order_key(spark: SparkSession, path: str, df: DataFrame) -> Column:
+    """Table order of ``df``'s rows as one long: file ordinal by path, then row index.
+
+    ``df`` must carry the order columns. The file list is the one Spark's scan
+    already lists on the driver; with one file the row index is the key.
+    """
+    files = sorted(spark.read.parquet(path).inputFiles())
+    row = F.col(ORDER_ROW)
+    if len(files) <= 1:
+        return row
+    if len(files) <= MAX_LITERAL_FILES:
+        ordinal = F.array_position(F.array(*[F.lit(f) for f in files]), F.col(ORDER_FILE)) - 1
+        return F.shiftleft(ordinal.cast("long"), ROW_BITS) + row
+    raise ValueError(f"{path}: {len(files)} files; compact the table before reading it in order")
+
+
+def first_values(
+    spark: SparkSession,
+    feed_dir: str,
+    name: str,
+    values: dict[str, Column],
+    columns: Sequence[str],
+) -> DataFrame:
+    """Per key of a table in loaded form: fixed-width ``values`` of the first row.
+
+    ``columns`` are the raw columns the value expressions read. Each value is
+    computed on every row and the first row's is kept with ``min_by`` over a
+    single long order key, so the aggregate is hash-based and combines
+    map-side; values must be numbers, booleans or dates, not text. Rows with a
+    NULL key part each form their own group, as in the loaded form.
+    """
+    table = spec(name)
+    path = table_path(feed_dir, name)
+    read_cols = [c for c in table.column_names if c in columns or c in table.key]
+    raw = blank_to_null(read_raw(spark, feed_dir, name, read_cols, with_order=True))
+    ordered = raw.select("*", order_key(spark, path, raw).alias("_ord"))
+    solo = F.when(any_null(table.key), F.col("_ord")).alias("_solo")
+    return ordered.groupBy(*table.key, solo).agg(
+        *[F.min_by(expr, F.col("_ord")).alias(alias) for alias, expr in values.items()]
+    ).drop("_solo")
+
+
 def raw_blank_null(
     spark: SparkSession, feed_dir: str, name: str, columns: Sequence[str] | None = None, with_order: bool = False
 ) -> DataFrame:
