@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from railgrid.functions import clock_hour, contains_any_ascii_ci, percent_half_up
 from railgrid.operators.calendar import active_dates, service_date_counts
-from railgrid.sources.loaded import first_values, loaded
+from railgrid.sources.loaded import blank_to_null, first_values, key_values, loaded, read_raw
 
 CENTRAL_STATION_NAMES = ("Brussels-Central", "Bruxelles-Central", "Brussel-Centraal")
 
@@ -298,8 +298,8 @@ def weekly_frequency(spark: SparkSession, feed_dir: str) -> DataFrame:
         F.sum("_n").alias("_dates"), F.count(F.lit(1)).alias("_weeks")
     )
     population = (
-        loaded(spark, feed_dir, "calendar", ["service_id"])
-        .unionByName(loaded(spark, feed_dir, "calendar_dates", ["service_id"]))
+        key_values(spark, feed_dir, "calendar", "service_id")
+        .unionByName(blank_to_null(read_raw(spark, feed_dir, "calendar_dates", ["service_id"])))
         .where(F.col("service_id").isNotNull())
         .distinct()
     )

@@ -156,3 +156,25 @@ def stop_headways(spark: SparkSession, feed_dir: str) -> DataFrame:
         .cast("double")
         .alias("mean_gap"),
     )
+
+
+def stop_dwell_times(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Per stop: how long trains wait, from calls with a valid arrival and departure.
+
+    dwell = departure minutes minus arrival minutes of one call. Calls with
+    either time missing or invalid count in ``calls`` only; a negative dwell
+    (departure before arrival) is a timetable error and is counted apart.
+    """
+    st = loaded(spark, feed_dir, "stop_times", ["stop_id", "arrival_time", "departure_time"])
+    dwell = service_minutes("departure_time") - service_minutes("arrival_time")
+    return (
+        st.where(F.col("stop_id").isNotNull())
+        .groupBy("stop_id")
+        .agg(
+            F.count(F.lit(1)).alias("calls"),
+            F.count(dwell).alias("timed_calls"),
+            F.avg(dwell).cast("double").alias("mean_dwell"),
+            F.max(dwell).cast("bigint").alias("max_dwell"),
+            F.count_if(dwell < 0).cast("bigint").alias("negative_dwells"),
+        )
+    )

@@ -85,3 +85,13 @@ SELECT stop_id, count(*) AS departures, min(gap)::BIGINT AS min_gap, max(gap)::B
        CASE WHEN count(*) > 1 THEN (max(m) - min(m)) / (count(*) - 1) END::DOUBLE AS mean_gap
 FROM gaps GROUP BY stop_id
 """
+
+STOP_DWELL_TIMES_SQL = f"""
+WITH {LOADED_STOP_TIMES},
+d AS (
+    SELECT stop_id, ({MINUTES_OF.format(t="departure_time")}) - ({MINUTES_OF.format(t="arrival_time")}) AS dwell
+    FROM l_stop_times WHERE stop_id IS NOT NULL)
+SELECT stop_id, count(*) AS calls, count(dwell) AS timed_calls, avg(dwell)::DOUBLE AS mean_dwell,
+       max(dwell)::BIGINT AS max_dwell, count_if(dwell < 0)::BIGINT AS negative_dwells
+FROM d GROUP BY stop_id
+"""

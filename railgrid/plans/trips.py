@@ -276,3 +276,36 @@ def route_stop_patterns(spark: SparkSession, feed_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("trip_count"))
         .select("route_id", "pattern", F.size("pattern").cast("int").alias("calls"), "trip_count")
     )
+
+
+def route_service_span(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Per route: trips with valid times, first departure, last arrival and the span between.
+
+    Times are minutes after the service day's start, from each trip's origin
+    departure and final arrival (as in :func:`trip_summary`); routes whose
+    trips have no valid times show NULLs.
+    """
+    routes = loaded(spark, feed_dir, "routes", ["route_id", "route_short_name"])
+    trips = loaded(spark, feed_dir, "trips", ["trip_id", "route_id"]).where(F.col("route_id").isNotNull())
+    ends = _trip_ends(spark, feed_dir).select(
+        "trip_id",
+        service_minutes("origin_departure").alias("_dep"),
+        service_minutes("final_arrival").alias("_arr"),
+    )
+    per_route = (
+        trips.join(ends, "trip_id")
+        .groupBy("route_id")
+        .agg(
+            F.count_if(F.col("_dep").isNotNull() & F.col("_arr").isNotNull()).cast("bigint").alias("timed_trips"),
+            F.min("_dep").cast("bigint").alias("first_departure_minute"),
+            F.max("_arr").cast("bigint").alias("last_arrival_minute"),
+        )
+    )
+    return routes.join(per_route, "route_id", "left").select(
+        "route_id",
+        "route_short_name",
+        F.coalesce("timed_trips", F.lit(0)).cast("bigint").alias("timed_trips"),
+        "first_departure_minute",
+        "last_arrival_minute",
+        (F.col("last_arrival_minute") - F.col("first_departure_minute")).alias("span_minutes"),
+    )

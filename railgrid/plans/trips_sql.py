@@ -139,3 +139,19 @@ FROM patterns p JOIN l_trips t ON t.trip_id = p.trip_id
 WHERE t.route_id IN (SELECT route_id FROM l_routes)
 GROUP BY t.route_id, p.pattern
 """
+
+ROUTE_SERVICE_SPAN_SQL = f"""{_TRIP_ENDS},
+timed AS (
+    SELECT trip_id, {MINUTES_OF.format(t="origin_departure")} AS dep, {MINUTES_OF.format(t="final_arrival")} AS arr
+    FROM ends),
+{LOADED_TRIPS}, {LOADED_ROUTES},
+per_route AS (
+    SELECT t.route_id, count_if(e.dep IS NOT NULL AND e.arr IS NOT NULL)::BIGINT AS timed_trips,
+           min(e.dep)::BIGINT AS first_departure_minute, max(e.arr)::BIGINT AS last_arrival_minute
+    FROM l_trips t JOIN timed e ON e.trip_id = t.trip_id
+    WHERE t.route_id IS NOT NULL GROUP BY t.route_id)
+SELECT r.route_id, r.route_short_name, coalesce(p.timed_trips, 0)::BIGINT AS timed_trips,
+       p.first_departure_minute, p.last_arrival_minute,
+       p.last_arrival_minute - p.first_departure_minute AS span_minutes
+FROM l_routes r LEFT JOIN per_route p ON p.route_id = r.route_id
+"""

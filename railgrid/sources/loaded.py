@@ -224,6 +224,16 @@ def first_values(
     ).drop("_solo")
 
 
+def key_values(spark: SparkSession, feed_dir: str, name: str, column: str) -> DataFrame:
+    """Distinct non-NULL values of a single-column key, as the loaded form holds them.
+
+    Keeping the first row per key never removes a key, so the distinct values
+    are read from the raw rows directly, without ordering them.
+    """
+    raw = blank_to_null(read_raw(spark, feed_dir, name, [column]))
+    return raw.where(F.col(column).isNotNull()).distinct()
+
+
 def raw_blank_null(
     spark: SparkSession, feed_dir: str, name: str, columns: Sequence[str] | None = None, with_order: bool = False
 ) -> DataFrame:
