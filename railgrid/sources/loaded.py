@@ -102,16 +102,19 @@ def first_per_key(
     order: Sequence[str] = ORDER,
     keep_order: bool = False,
     key_exprs: Sequence[Column] | None = None,
+    null_keys: str = "distinct",
 ) -> DataFrame:
     """Keep the first row per key in ``order``; rows with a NULL key part all stay.
 
     ``key_exprs`` may replace the plain key columns with derived grouping
     expressions (for instance NULL-as-empty comparisons); whether a row
-    bypasses the rule is still decided on ``key``.
+    bypasses the rule is still decided on ``key``. With ``null_keys="equal"``
+    NULL parts compare equal instead, so such rows are deduplicated too.
     """
     others = [c for c in df.columns if c not in key and c not in order]
     # A row with a NULL key part gets a group of its own through its unique order.
-    solo = F.when(any_null(key), F.struct(*[F.col(o) for o in order])).alias("_solo")
+    bypass = any_null(key) if null_keys == "distinct" else F.lit(False)
+    solo = F.when(bypass, F.struct(*[F.col(o) for o in order])).alias("_solo")
     cols = [c for c in df.columns if keep_order or c not in order]
     if key_exprs is None:
         carried = [*order, *others]
@@ -150,13 +153,13 @@ def dedupe_translations(df: DataFrame, keep_order: bool = False) -> DataFrame:
     )
 
 
-def loaded_from_raw(df: DataFrame, name: str, keep_order: bool = False) -> DataFrame:
+def loaded_from_raw(df: DataFrame, name: str, keep_order: bool = False, null_keys: str = "distinct") -> DataFrame:
     """Apply the loader's rules to a raw frame that carries the order columns."""
     table = spec(name)
     df = blank_to_null(df)
     if name == "translations":
         return dedupe_translations(df, keep_order=keep_order)
-    return first_per_key(df, table.key, keep_order=keep_order)
+    return first_per_key(df, table.key, keep_order=keep_order, null_keys=null_keys)
 
 
 def loaded(

@@ -59,6 +59,17 @@ def test_second_load_adds_only_null_key_rows(spark):
     assert report["translations"] == (2, 0, 2, "loaded")
 
 
+def test_null_keys_equal_loads_a_stop_level_rule_once(spark):
+    feed = write_feed({"transfers": [{"from_stop_id": "S1", "to_stop_id": "S2", "transfer_type": 0}]})
+    distinct = tempfile.mkdtemp(prefix="store-")
+    equal = tempfile.mkdtemp(prefix="store-")
+    for _ in range(2):
+        ingest.feed_load(spark, feed, distinct).collect()
+        ingest.feed_load(spark, feed, equal, null_keys="equal").collect()
+    assert FeedStore(spark, distinct).read("transfers").count() == 2
+    assert FeedStore(spark, equal).read("transfers").count() == 1
+
+
 def test_null_in_not_null_column_refuses_the_load_before_any_write(spark):
     feed = write_feed({"trips": [{"trip_id": "T1"}], "stop_times": [{"trip_id": "", "stop_sequence": 1}]})
     store = tempfile.mkdtemp(prefix="store-")
