@@ -31,6 +31,15 @@ MEDIUM = "Medium Frequency"
 LOW = "Low Frequency/Special"
 
 
+def sort_small(df: DataFrame, *order) -> DataFrame:
+    """Sort a result known to be small (hours, classes) in one partition.
+
+    A global sort otherwise samples its input to plan range partitions; for
+    a few dozen grouped rows that sampling job costs more than the sort.
+    """
+    return df.coalesce(1).sortWithinPartitions(*order)
+
+
 def peak_hour(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Departures per clock hour over the whole network.
 
@@ -41,12 +50,12 @@ def peak_hour(spark: SparkSession, feed_dir: str) -> DataFrame:
     firsts = first_values(
         spark, feed_dir, "stop_times", {"hour_of_day": clock_hour("departure_time")}, ["departure_time"]
     )
-    return (
+    per_hour = (
         firsts.where(F.col("hour_of_day").isNotNull())
         .groupBy("hour_of_day")
         .agg(F.count(F.lit(1)).alias("departure_count"))
-        .orderBy(F.desc("departure_count"), F.asc("hour_of_day"))
     )
+    return sort_small(per_hour, F.desc("departure_count"), F.asc("hour_of_day"))
 
 
 def stop_call_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -124,11 +133,12 @@ def _class_shares(classified: DataFrame) -> DataFrame:
     counts = classified.groupBy("frequency_category").agg(F.count(F.lit(1)).alias("service_count"))
     # At most three grouped rows reach this window.
     total = F.sum("service_count").over(Window.partitionBy())
-    return counts.select(
+    shares = counts.select(
         "frequency_category",
         "service_count",
         percent_half_up(F.col("service_count"), total).alias("percentage_share"),
-    ).orderBy(F.desc("service_count"), F.asc("frequency_category"))
+    )
+    return sort_small(shares, F.desc("service_count"), F.asc("frequency_category"))
 
 
 def service_frequency(
@@ -365,8 +375,5 @@ def peak_hour_by_operating_days(spark: SparkSession, feed_dir: str) -> DataFrame
         .join(dates, "service_id", "left")
         .select("hour_of_day", (F.col("_calls") * F.coalesce(F.col("active_dates"), F.lit(0))).alias("_w"))
     )
-    return (
-        weighted.groupBy("hour_of_day")
-        .agg(F.sum("_w").cast("bigint").alias("departure_count"))
-        .orderBy(F.desc("departure_count"), F.asc("hour_of_day"))
-    )
+    per_hour = weighted.groupBy("hour_of_day").agg(F.sum("_w").cast("bigint").alias("departure_count"))
+    return sort_small(per_hour, F.desc("departure_count"), F.asc("hour_of_day"))

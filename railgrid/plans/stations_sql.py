@@ -92,6 +92,6 @@ d AS (
     SELECT stop_id, ({MINUTES_OF.format(t="departure_time")}) - ({MINUTES_OF.format(t="arrival_time")}) AS dwell
     FROM l_stop_times WHERE stop_id IS NOT NULL)
 SELECT stop_id, count(*) AS calls, count(dwell) AS timed_calls, avg(dwell)::DOUBLE AS mean_dwell,
-       max(dwell)::BIGINT AS max_dwell, count_if(dwell < 0)::BIGINT AS negative_dwells
+       max(dwell)::BIGINT AS max_dwell, coalesce(count_if(dwell < 0), 0)::BIGINT AS negative_dwells
 FROM d GROUP BY stop_id
 """

@@ -107,8 +107,9 @@ ACCESSIBILITY_BY_AGENCY_SQL = f"""
 WITH {LOADED_AGENCY}, {LOADED_ROUTES}, {LOADED_TRIPS},
 per_agency AS (
     SELECT r.agency_id, count(*) AS trips,
-           count_if(t.wheelchair_accessible = 1) AS w, count_if(t.bikes_allowed = 1) AS b,
-           count_if(t.wheelchair_accessible = 1 OR t.bikes_allowed = 1) AS e
+           coalesce(count_if(t.wheelchair_accessible = 1), 0) AS w,
+           coalesce(count_if(t.bikes_allowed = 1), 0) AS b,
+           coalesce(count_if(t.wheelchair_accessible = 1 OR t.bikes_allowed = 1), 0) AS e
     FROM l_trips t JOIN l_routes r ON r.route_id = t.route_id GROUP BY r.agency_id)
 SELECT p.agency_id, a.agency_name, p.trips,
        ((20000 * w + trips) // (2 * trips))::DOUBLE / 100 AS wheelchair_pct,

@@ -185,13 +185,13 @@ MAX_LITERAL_FILES = 2000
 ROW_BITS = 40
 
 
-def order_key(spark: SparkSession, path: str, df: DataFrame) -> Column:
-    """Table order of ``df``'s rows as one long: file ordinal by path, then row index.
+def order_key(files: Sequence[str], path: str) -> Column:
+    """Table order as one long: file ordinal by path, then row index within the file.
 
-    ``df`` must carry the order columns. The file list is the one Spark's scan
-    already lists on the driver; with one file the row index is the key.
+    ``files`` is the scan's file list (``DataFrame.inputFiles()``), which
+    Spark already lists on the driver; with one file the row index is the key.
     """
-    files = sorted(spark.read.parquet(path).inputFiles())
+    files = sorted(files)
     row = F.col(ORDER_ROW)
     if len(files) <= 1:
         return row
@@ -219,8 +219,11 @@ def first_values(
     table = spec(name)
     path = table_path(feed_dir, name)
     read_cols = [c for c in table.column_names if c in columns or c in table.key]
-    raw = blank_to_null(read_raw(spark, feed_dir, name, read_cols, with_order=True))
-    ordered = raw.select("*", order_key(spark, path, raw).alias("_ord"))
+    scan = spark.read.parquet(path)
+    files = scan.inputFiles()
+    with_row = scan.select("*", F.col("_metadata.file_path").alias(ORDER_FILE), F.col("_metadata.row_index").alias(ORDER_ROW))
+    raw = blank_to_null(align(with_row, table, read_cols))
+    ordered = raw.select("*", order_key(files, path).alias("_ord"))
     solo = F.when(any_null(table.key), F.col("_ord")).alias("_solo")
     return ordered.groupBy(*table.key, solo).agg(
         *[F.min_by(expr, F.col("_ord")).alias(alias) for alias, expr in values.items()]
