@@ -7,10 +7,11 @@ agency-level tallies aggregate trips per route before joining routes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railgrid.functions import percent_half_up, service_minutes, strip_spaces
+from railgrid.operators.sequence import with_previous
 from railgrid.sources.loaded import loaded
 
 
@@ -68,26 +69,25 @@ def trip_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
     )
 
 
-def time_order_violations(spark: SparkSession, feed_dir: str) -> DataFrame:
+def time_order_violations(spark: SparkSession, feed_dir: str, bucket_width: int = 4096) -> DataFrame:
     """Calls that depart earlier than the trip's previous validly timed call.
 
-    Runs as an ordered window per trip over the calls with a valid time; a
-    trip's window holds only that trip's calls.
+    The previous timed call comes from :func:`railgrid.operators.sequence.with_previous`,
+    which windows each trip in buckets of ``bucket_width`` sequence numbers,
+    so even a trip with an enormous number of calls is spread over tasks.
     """
     st = _calls(spark, feed_dir, ["trip_id", "stop_sequence", "departure_time"])
     minutes = service_minutes("departure_time")
     timed = st.where(minutes.isNotNull() & F.col("stop_sequence").isNotNull()).select(
         "trip_id", "stop_sequence", "departure_time", minutes.alias("_m")
     )
-    w = Window.partitionBy("trip_id").orderBy("stop_sequence")
-    prev = timed.select(
-        "*",
-        F.lag("_m").over(w).alias("_pm"),
-        F.lag("stop_sequence").over(w).alias("previous_sequence"),
-        F.lag("departure_time").over(w).alias("previous_departure_time"),
-    )
-    return prev.where(F.col("_m") < F.col("_pm")).select(
-        "trip_id", "stop_sequence", "departure_time", "previous_sequence", "previous_departure_time"
+    prev = with_previous(timed, "trip_id", "stop_sequence", ["_m", "departure_time"], bucket_width)
+    return prev.where(F.col("_m") < F.col("prev__m")).select(
+        "trip_id",
+        "stop_sequence",
+        "departure_time",
+        F.col("prev_stop_sequence").alias("previous_sequence"),
+        F.col("prev_departure_time").alias("previous_departure_time"),
     )
 
 

@@ -1,7 +1,5 @@
 """Scalar expressions: lenient hours, service times, dates, percentages, text matching."""
 
-from pyspark.sql import functions as F
-
 from railgrid.functions import (
     clock_hour,
     contains_any_ascii_ci,
@@ -82,4 +80,3 @@ def test_expressions_run_without_python(spark):
     df = spark.createDataFrame([("25:10:00",)], "t string").select(clock_hour("t"), service_minutes("t"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
-    assert F is not None
