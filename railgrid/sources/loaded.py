@@ -15,6 +15,7 @@ input split before the shuffle rather than landing whole in one task.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -185,20 +186,32 @@ MAX_LITERAL_FILES = 2000
 ROW_BITS = 40
 
 
+# Scheme and authority of a file URI: "file:", "file://" or "hdfs://host:port".
+_URI_PREFIX = r"^[A-Za-z][A-Za-z0-9+.\-]*:(//[^/]*)?"
+
+
 def order_key(files: Sequence[str], path: str) -> Column:
     """Table order as one long: file ordinal by path, then row index within the file.
 
     ``files`` is the scan's file list (``DataFrame.inputFiles()``), which
     Spark already lists on the driver; with one file the row index is the key.
+    The listing and ``_metadata.file_path`` spell URIs differently
+    (``file:///x`` and ``file:/x``), so both are compared without their
+    scheme and authority; a scanned file missing from the listing fails the
+    job rather than being misordered.
     """
-    files = sorted(files)
+    paths = sorted(re.sub(_URI_PREFIX, "", f) for f in files)
     row = F.col(ORDER_ROW)
-    if len(files) <= 1:
+    if len(paths) <= 1:
         return row
-    if len(files) <= MAX_LITERAL_FILES:
-        ordinal = F.array_position(F.array(*[F.lit(f) for f in files]), F.col(ORDER_FILE)) - 1
-        return F.shiftleft(ordinal.cast("long"), ROW_BITS) + row
-    raise ValueError(f"{path}: {len(files)} files; compact the table before reading it in order")
+    if len(paths) > MAX_LITERAL_FILES:
+        raise ValueError(f"{path}: {len(paths)} files; compact the table before reading it in order")
+    scanned = F.regexp_replace(F.col(ORDER_FILE), _URI_PREFIX, "")
+    ordinal = F.array_position(F.array(*[F.lit(p) for p in paths]), scanned) - 1
+    checked = F.when(ordinal >= 0, ordinal).otherwise(
+        F.raise_error(F.concat(F.lit("file not in the table listing: "), F.col(ORDER_FILE)))
+    )
+    return F.shiftleft(checked.cast("long"), ROW_BITS) + row
 
 
 def first_values(

@@ -65,3 +65,23 @@ def test_translations_rule(spark):
     )
     got = rows(loaded(spark, feed, "translations", ["field_value", "translation", "record_id"]))
     assert sorted(got, key=str) == sorted([("Gare", "Station", "S1"), (None, "X", None), (None, "Y", None)], key=str)
+
+
+def test_hash_path_orders_files_before_rows(spark):
+    from railgrid.plans import reports
+
+    # The first copy of key (K, 1) sits at row 3 of the first file; a later
+    # copy at row 0 of the second file must not win.
+    feed = write_feed(
+        {
+            "stop_times": [
+                _st("A", 1, "S", "05:00:00"),
+                _st("B", 1, "S", "05:00:00"),
+                _st("C", 1, "S", "05:00:00"),
+                _st("K", 1, "S", "08:00:00"),
+                _st("K", 1, "S", "09:00:00"),
+            ]
+        },
+        chunks={"stop_times": [4, 1]},
+    )
+    assert rows(reports.peak_hour(spark, feed)) == [(5, 3), (8, 1)]

@@ -40,3 +40,23 @@ def test_results_do_not_depend_on_partitioning(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert before == after
+
+
+def test_bucketed_layout_joins_without_an_exchange(spark):
+    import tempfile
+
+    from railgrid.plans import ingest
+
+    feed = os.path.join(data_root(), "sf0.001")
+    prefix = "layout_test"
+    ingest.keyed_layout(spark, feed, tempfile.mkdtemp(prefix="layout-"), buckets=4, table_prefix=prefix).collect()
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = spark.table(f"{prefix}_stop_times").join(spark.table(f"{prefix}_trips"), "trip_id")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert joined.count() > 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "SortMergeJoin" in plan
+    assert "Exchange" not in plan
