@@ -6,8 +6,8 @@ that their descriptions suggest: frequency by operating days per week,
 amenity coverage counting only explicit "yes" flags, every station's
 bottlenecks and peak hour weighted by operating days.
 
-Every constant of the original questions is a parameter with that value as
-its default. Each function takes ``(spark, feed_dir, ...)`` and returns a
+Every constant of these questions is a parameter whose default is the
+usual value. Each function takes ``(spark, feed_dir, ...)`` and returns a
 lazy DataFrame. Large inputs are always reduced by a grouped aggregate
 (which combines map-side) before they meet another table, so a hot stop,
 route or service never sends its raw rows through a join.
@@ -231,7 +231,7 @@ def accessibility_audit(
 ) -> DataFrame:
     """Amenity percentages for the ``k`` non-bus routes with most trips.
 
-    Reproduces the original report's arithmetic on raw flag values: a NULL
+    Keeps the report's established arithmetic on raw flag values: a NULL
     flag is 0 and any other value is summed as it is, so the "no" code 2 adds
     2 and a route can show 200%. ``either_amenity_pct`` counts trips with a
     flag equal to 1. :func:`lowest_amenity_routes` is the corrected reading.
