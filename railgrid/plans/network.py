@@ -146,6 +146,7 @@ def earliest_arrival(
         .groupBy("station_id")
         .agg(F.max(F.ceil(F.col("min_transfer_time") / 60)).cast("bigint").alias("_change"))
     )
+    change = cut_lineage(change)
     start = service_minutes(F.lit(depart_after))
     best = spark.createDataFrame([(origin,)], "station_id string").select(
         "station_id", start.cast("bigint").alias("arrival_minute"), F.lit(0).alias("trips_used")
