@@ -42,14 +42,12 @@ LIMIT 3
 
 MORNING_DESTINATIONS_SQL = f"""
 WITH {LOADED_STOP_TIMES}, {LOADED_TRIPS},
-firsts AS (
-    SELECT trip_id, min(stop_sequence) AS first_sequence FROM l_stop_times
-    WHERE trip_id IS NOT NULL AND stop_sequence IS NOT NULL GROUP BY trip_id)
+origins AS (
+    SELECT trip_id, first(departure_time ORDER BY stop_sequence) AS origin_departure
+    FROM l_stop_times WHERE trip_id IS NOT NULL AND stop_sequence IS NOT NULL GROUP BY trip_id)
 SELECT t.trip_headsign, count(*) AS trip_count
-FROM firsts f
-JOIN l_stop_times st ON st.trip_id = f.trip_id AND st.stop_sequence = f.first_sequence
-JOIN l_trips t ON t.trip_id = f.trip_id
-WHERE st.departure_time < '12:00:00' AND t.trip_headsign IS NOT NULL
+FROM origins o JOIN l_trips t USING (trip_id)
+WHERE o.origin_departure < '12:00:00' AND t.trip_headsign IS NOT NULL
 GROUP BY t.trip_headsign
 ORDER BY trip_count DESC, t.trip_headsign
 LIMIT 3
