@@ -180,38 +180,45 @@ def loaded(
     return out.select(*need, *(list(ORDER) if keep_order else []))
 
 
-# Files beyond this many are numbered through a join with the listed files
-# instead of a literal array in the plan.
+# Up to this many files are numbered with a literal array in the plan; more
+# are numbered through a join with a (path, ordinal) table built from the
+# listing, broadcast up to MAX_BROADCAST_FILES entries.
 MAX_LITERAL_FILES = 2000
+MAX_BROADCAST_FILES = 200_000
 ROW_BITS = 40
 
-
 # Scheme and authority of a file URI: "file:", "file://" or "hdfs://host:port".
 _URI_PREFIX = r"^[A-Za-z][A-Za-z0-9+.\-]*:(//[^/]*)?"
 
 
-def order_key(files: Sequence[str], path: str) -> Column:
-    """Table order as one long: file ordinal by path, then row index within the file.
+def with_order_key(spark: SparkSession, df: DataFrame, files: Sequence[str]) -> DataFrame:
+    """Add ``_ord``: table order as one long, file ordinal by path then row index.
 
-    ``files`` is the scan's file list (``DataFrame.inputFiles()``), which
-    Spark already lists on the driver; with one file the row index is the key.
+    ``df`` carries the order columns and ``files`` is its scan's file list
+    (``DataFrame.inputFiles()``), which Spark already holds on the driver.
     The listing and ``_metadata.file_path`` spell URIs differently
-    (``file:///x`` and ``file:/x``), so both are compared without their
-    scheme and authority; a scanned file missing from the listing fails the
-    job rather than being misordered.
+    (``file:///x`` and ``file:/x``), so both are compared without scheme and
+    authority; a scanned file missing from the listing fails the job rather
+    than being misordered.
     """
     paths = sorted(re.sub(_URI_PREFIX, "", f) for f in files)
     row = F.col(ORDER_ROW)
     if len(paths) <= 1:
-        return row
-    if len(paths) > MAX_LITERAL_FILES:
-        raise ValueError(f"{path}: {len(paths)} files; compact the table before reading it in order")
+        return df.withColumn("_ord", row)
     scanned = F.regexp_replace(F.col(ORDER_FILE), _URI_PREFIX, "")
-    ordinal = F.array_position(F.array(*[F.lit(p) for p in paths]), scanned) - 1
-    checked = F.when(ordinal >= 0, ordinal).otherwise(
-        F.raise_error(F.concat(F.lit("file not in the table listing: "), F.col(ORDER_FILE)))
+    missing = F.raise_error(F.concat(F.lit("file not in the table listing: "), F.col(ORDER_FILE)))
+    if len(paths) <= MAX_LITERAL_FILES:
+        ordinal = F.array_position(F.array(*[F.lit(p) for p in paths]), scanned) - 1
+        checked = F.when(ordinal >= 0, ordinal).otherwise(missing)
+        return df.withColumn("_ord", F.shiftleft(checked.cast("long"), ROW_BITS) + row)
+    index = spark.createDataFrame(list(enumerate(paths)), "_file_ordinal long, _file_key string")
+    if len(paths) <= MAX_BROADCAST_FILES:
+        index = F.broadcast(index)
+    keyed = df.withColumn("_file_key", scanned).join(index, "_file_key", "left")
+    checked = F.when(F.col("_file_ordinal").isNotNull(), F.col("_file_ordinal")).otherwise(missing)
+    return keyed.withColumn("_ord", F.shiftleft(checked.cast("long"), ROW_BITS) + row).drop(
+        "_file_key", "_file_ordinal"
     )
-    return F.shiftleft(checked.cast("long"), ROW_BITS) + row
 
 
 def first_values(
@@ -236,7 +243,7 @@ def first_values(
     files = scan.inputFiles()
     with_row = scan.select("*", F.col("_metadata.file_path").alias(ORDER_FILE), F.col("_metadata.row_index").alias(ORDER_ROW))
     raw = blank_to_null(align(with_row, table, read_cols))
-    ordered = raw.select("*", order_key(files, path).alias("_ord"))
+    ordered = with_order_key(spark, raw, files)
     solo = F.when(any_null(table.key), F.col("_ord")).alias("_solo")
     return ordered.groupBy(*table.key, solo).agg(
         *[F.min_by(expr, F.col("_ord")).alias(alias) for alias, expr in values.items()]
