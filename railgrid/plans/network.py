@@ -102,7 +102,7 @@ def earliest_arrival(
     origin: str = "H000",
     date: str = "20260316",
     depart_after: str = "08:00:00",
-    max_trips: int = 8,
+    max_trips: int | None = None,
 ) -> DataFrame:
     """Earliest arrival at every station from ``origin``, leaving at ``depart_after`` on ``date``.
 
@@ -112,8 +112,9 @@ def earliest_arrival(
     minutes; 0 if none). Rounds: in round k, every trip is boarded at its
     first call whose departure is at or after the time one can be ready at
     that station, and every later call of that trip offers an arrival; the
-    best arrival per station is kept. Rounds stop when nothing improves or
-    after ``max_trips``.
+    best arrival per station is kept. Rounds stop when nothing improves (each
+    round that continues lowers some arrival, so this ends), or after
+    ``max_trips`` rounds when a limit on trips per journey is wanted.
     """
     target = spark.createDataFrame([(date,)], "d string").select(F.try_to_date("d", "yyyyMMdd").alias("service_date"))
     running = (
@@ -152,7 +153,9 @@ def earliest_arrival(
         "station_id", start.cast("bigint").alias("arrival_minute"), F.lit(0).alias("trips_used")
     )
     best = cut_lineage(best)
-    for k in range(1, max_trips + 1):
+    k = 0
+    while max_trips is None or k < max_trips:
+        k += 1
         ready = best.join(change, "station_id", "left").select(
             "station_id",
             F.when(F.col("station_id") == origin, F.col("arrival_minute"))
