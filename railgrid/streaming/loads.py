@@ -30,7 +30,7 @@ from railgrid.functions import clock_hour
 from railgrid.operators.stations import call_station_map
 from railgrid.plans.ingest import new_rows
 from railgrid.sources.feed import spec
-from railgrid.sources.loaded import ORDER_FILE, ORDER_ROW, align, loaded, loaded_from_raw, table_path
+from railgrid.sources.loaded import ORDER_FILE, ORDER_ROW, align, any_null, loaded, loaded_from_raw, table_path
 from railgrid.sources.store import FeedStore, new_store
 
 Increment = tuple[str, Callable[[DataFrame], DataFrame]]
@@ -57,6 +57,27 @@ def stream_source(spark: SparkSession, feed_dir: str, name: str, max_files_per_t
     return align(ordered, spec(name))
 
 
+# A micro-batch's distinct keys are broadcast when there are at most this many.
+MAX_BROADCAST_BATCH_KEYS = 2_000_000
+
+
+def stored_matches(candidates: DataFrame, stored: DataFrame, name: str) -> DataFrame:
+    """The stored rows a batch's keys could collide with.
+
+    The batch's distinct keys (bounded by the batch size) are broadcast and
+    the stored table's key columns are scanned against them map-side, so a
+    batch never shuffles the whole stored table. Translations are compared
+    on all seven columns and keep the full stored table.
+    """
+    table = spec(name)
+    if name == "translations":
+        return stored
+    keys = candidates.where(~any_null(table.key)).select(*table.key).distinct()
+    if keys.count() > MAX_BROADCAST_BATCH_KEYS:
+        return stored
+    return stored.select(*table.key).join(F.broadcast(keys), list(table.key), "left_semi")
+
+
 def stream_load(
     spark: SparkSession,
     feed_dir: str,
@@ -81,7 +102,8 @@ def stream_load(
         batch = batch.persist()
         try:
             rows_read = batch.count()
-            fresh = new_rows(loaded_from_raw(batch, name), store.read(name, log), name)
+            candidates = loaded_from_raw(batch, name)
+            fresh = new_rows(candidates, stored_matches(candidates, store.read(name, log), name), name)
             attempt = store.write_attempt(name, load_id, fresh)
             written = store.spark.read.parquet(store.attempt_path(name, load_id, attempt))
             entries = [(name, load_id, attempt, rows_read, written.count(), "loaded")]
