@@ -173,6 +173,8 @@ def test_csv_round_trip_keeps_awkward_text(spark):
 def test_csv_read_binds_columns_by_header_name(spark):
     from railgrid.sources.csv_text import read_feed_csv
 
+    # Made-up CSV text for the test: reordered header with a byte-order mark,
+    # an integral decimal and a value that is not a number.
     folder = tempfile.mkdtemp(prefix="csv-")
     path = os.path.join(folder, "trips.txt")
     with open(path, "w", encoding="utf-8") as fh:
