@@ -84,7 +84,8 @@ def compared_texts(docs: DataFrame, entries: DataFrame, index: DataFrame) -> Dat
 
     A copy is combined with the others of its task before texts are shuffled.
     """
-    shared = index.groupBy("slot").agg(F.sum("group_size").alias("held")).where("held > 1").select("slot")
+    # Read from its own files, the small side leaves Spark free to split a slot that holds much of the corpus.
+    shared = cut_lineage(index.groupBy("slot").agg(F.sum("group_size").alias("held")).where("held > 1").select("slot"))
     suspects = entries.join(shared, "slot", "left_semi").select(F.col("doc_id").alias("_id"))
     texts = docs.join(suspects, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi").select(single_spaced(F.col("text")).alias("text"))
     same = texts.groupBy("text").agg(F.count("*").alias("same_bytes"))
@@ -105,7 +106,7 @@ def find_copies(docs: DataFrame, capacity: int = BUCKET_SLOTS) -> DataFrame:
     copies = index.where("group_size > 1").join(compared, ["slot", "text_sha256"], "left").select(
         "slot", "text_sha256", "keep_id", F.when(F.col("same_bytes").eqNullSafe(F.col("group_size")), F.col("group_size")).otherwise(clash).alias("group_size")
     )
-    found = entries.join(copies, ["slot", "text_sha256"], "left")
+    found = entries.join(cut_lineage(copies), ["slot", "text_sha256"], "left")
     keep_id = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
     return found.select(
         "doc_id",
