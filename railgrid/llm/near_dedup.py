@@ -1,18 +1,19 @@
 """Near-duplicate detection: SuperMinHash, banding, verification on full shingle sets, and grouping.
 
 Documents with the same shingle set form one class, so exact copies cost no
-comparisons. Classes that share a band are candidates. Within a bucket, all are first
-compared with one centre; links merge classes into components, and only members
-of different components are compared further, with more centres each
-round, until every such pair of the bucket is settled. A group of thousands of
-near copies thus takes about one comparison a member, not one a pair.
+comparisons. Classes that share a band are candidates. Each is compared on its
+full set with the first member of its buckets, which links most of a group of
+near copies in one comparison a member. Members far from that centre may still
+be near each other: they are compared with the centre's members of other
+components, in blocks of bounded size that return links only.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +25,8 @@ from railgrid.operators.graph import cut_lineage
 from railgrid.sources.store import new_store
 
 SHINGLE_WORDS, SIMILAR_PERCENT = 4, 80
-#: Once a round's open pairs are no more than so many a member, all are compared at once.
-PAIRS_PER_MEMBER = 16
+#: Shingles of the blocks in which a bucket's members are compared.
+BLOCK_SHINGLES = 1 << 20
 
 
 def sketch(docs: DataFrame, words: int) -> DataFrame:
@@ -62,55 +63,73 @@ def full_sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "id long, shingles array<long>")
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
+def compared_with_centres(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(a, b, n, near, delta) for every bucket centre a and other member b.
+
+    ``delta`` holds the shingles that only one of the two has. It decides
+    whether they are ``near``, and later tells how much two members of one
+    centre differ without their full sets.
+    """
+    centres = cut_lineage(members.groupBy("band").agg(F.min("id").alias("a")))
+    pairs = members.join(centres, "band").where("a < id").select("a", F.col("id").alias("b")).distinct()
     first = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
     second = sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    union = F.size("of_a") + F.size("of_b") - shared
-    return pairs.join(second, "b").join(first, "a").where(100 * shared >= percent * union).select("a", "b")
-
-
-def open_members(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """Members (band, id, n) of buckets that hold several components, with their component and the bucket's open pairs."""
-    labelled = members.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    parts = labelled.groupBy("band", "component").agg(F.count("*").alias("part"))
-    buckets = parts.groupBy("band").agg(F.sum("part").alias("held"), F.sum(F.col("part") * F.col("part")).alias("settled"))
-    split = buckets.where("held * held > settled").withColumn("pairs", (F.col("held") * F.col("held") - F.col("settled")) / 2)
-    return labelled.join(split.select("band", "held", "pairs"), "band")
+    delta = F.concat(F.array_except("of_a", "of_b"), F.array_except("of_b", "of_a"))
+    compared = cut_lineage(pairs).join(second, "b").join(first, "a").withColumn("delta", delta)
+    near = (100 + percent) * F.size("delta") <= (100 - percent) * (F.size("of_a") + F.size("of_b"))
+    return compared.select("a", "b", F.size("of_b").alias("n"), near.alias("near"), "delta")
+
+
+def link_far_members(percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Compares one block of a centre's far members with one block of all its members; returns links between components."""
+
+    def run(block: pd.DataFrame) -> pd.DataFrame:
+        queries, others = block[block["query"]], block[~block["query"]]
+        if not len(queries) or not len(others):
+            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
+        sizes = others["delta"].map(len).to_numpy()
+        elements, owner = np.concatenate(others["delta"].to_list()), np.repeat(np.arange(len(others)), sizes)
+        order = np.argsort(elements)
+        elements, owner = elements[order], owner[order]
+        ids, n, component = (others[c].to_numpy() for c in ("b", "n", "component"))
+        links = []
+        for x, n_x, own, delta in queries[["b", "n", "component", "delta"]].itertuples(index=False):
+            starts, ends = (np.searchsorted(elements, delta, side) for side in ("left", "right"))
+            lengths = ends - starts
+            at = np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+            shared = np.bincount(owner[at], minlength=len(ids))
+            differ = len(delta) + sizes - 2 * shared
+            linked = np.flatnonzero(((100 + percent) * differ <= (100 - percent) * (n_x + n)) & (component != own))
+            linked = linked[np.unique(component[linked], return_index=True)[1]]
+            links += [(x, y) for y in ids[linked].tolist()]
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    return run
 
 
 def link_classes(docs: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
-    """(id, component) of all linked classes, from ``members`` (band, id, n) of buckets with two or more."""
+    """(id, component) of all linked classes, from ``members`` (band, id) of buckets with two or more."""
     folder = new_store(docs.sparkSession, "shingle-sets")
-    named = members.select(F.col("id").alias("_id")).distinct()
-    full_sets(docs.join(named, F.col("doc_id") == F.col("_id"), "left_semi"), words).write.parquet(folder)
-    sets = docs.sparkSession.read.parquet(folder)
-    similar_size = (100 * F.col("n_a") >= percent * F.col("n")) & (100 * F.col("n") >= percent * F.col("n_a"))
-
-    centres = members.groupBy("band").agg(F.min(F.struct("id", "n")).alias("centre"))
-    pairs = members.join(centres, "band").select(F.col("centre.id").alias("a"), F.col("id").alias("b"), "n", F.col("centre.n").alias("n_a"))
-    tested = cut_lineage(pairs.where("a < b").where(similar_size).select("a", "b").distinct())
-    links = cut_lineage(confirmed(tested, sets, percent))
-    labels, per_bucket = components(links), 4
-    while True:
-        still = cut_lineage(open_members(members, labels))
-        rows, left = still.agg(F.count("*"), F.sum(F.col("pairs") / F.col("held"))).first()
-        if not rows:
-            return labels
-        last = left <= PAIRS_PER_MEMBER * rows
-        chosen = F.lit(True) if last else F.pmod(F.xxhash64("id", F.lit(per_bucket)), "held") < per_bucket
-        centre = still.where(chosen).select("band", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("of_a"))
-        pairs = still.join(centre, "band").where("component != of_a").where(similar_size)
-        fresh = pairs.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct().join(tested, ["a", "b"], "left_anti")
-        fresh = cut_lineage(fresh)
-        found = cut_lineage(confirmed(fresh, sets, percent))
-        if not found.isEmpty():
-            links = links.unionByName(found)
-            labels = components(links)
-        if last:
-            return labels
-        tested, per_bucket = tested.unionByName(fresh), per_bucket * 4
+    named = cut_lineage(members.select(F.col("id").alias("_id")).distinct())
+    full_sets(docs.join(named, F.col("doc_id") == F.col("_id"), "left_semi"), words).write.parquet(f"{folder}/sets")
+    sets = docs.sparkSession.read.parquet(f"{folder}/sets")
+    compared_with_centres(members, sets, percent).write.parquet(f"{folder}/compared")
+    compared = docs.sparkSession.read.parquet(f"{folder}/compared")
+    links = compared.where("near").select("a", "b")
+    labels = components(links)
+
+    labelled = compared.join(labels, F.col("b") == F.col("id"), "left").withColumn("component", F.coalesce("component", "b")).drop("id")
+    groups = labelled.groupBy("a").agg(
+        F.ceil(F.sum(F.size("delta")) / BLOCK_SHINGLES).cast("int").alias("blocks"), F.min("component").alias("low"), F.max("component").alias("high")
+    )
+    unsettled = cut_lineage(groups.where("low < high").select("a", "blocks"))
+    rows = labelled.join(unsettled, "a").withColumn("own", F.pmod(F.xxhash64("b"), "blocks"))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks").cast("long") - 1))
+    queries = rows.where("not near").select("*", F.lit(True).alias("query"), other.alias("other")).withColumns({"x": F.col("own"), "y": F.col("other")})
+    others = rows.select("*", F.lit(False).alias("query"), other.alias("other")).withColumns({"x": F.col("other"), "y": F.col("own")})
+    blocks = queries.unionByName(others).select("a", "x", "y", "b", "n", "component", "query", "delta")
+    more = cut_lineage(blocks.groupBy("a", "x", "y").applyInPandas(link_far_members(percent), "a long, b long"))
+    return labels if more.isEmpty() else components(links.unionByName(more))
 
 
 def near_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
@@ -128,8 +147,8 @@ def near_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMI
     same_set = ["n_shingles", "set_a", "set_b"]
     classes = sketches.where("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"), F.count("*").alias("copies"))
     classes = cut_lineage(classes)
-    banded = classes.where("id is not null").select(F.explode("bands").alias("band"), "id", F.col("n_shingles").alias("n"))
-    shared = banded.groupBy("band").agg(F.count("*").alias("held")).where("held > 1").select("band")
+    banded = classes.where("id is not null").select(F.explode("bands").alias("band"), "id")
+    shared = cut_lineage(banded.groupBy("band").agg(F.count("*").alias("held")).where("held > 1").select("band"))
     members = cut_lineage(banded.join(shared, "band"))
     labels = link_classes(docs, members, words, percent)
 
