@@ -16,9 +16,9 @@ import pyarrow as pa
 from railgrid.llm.blocks import TextBlock
 
 #: Bytes of text encoded at once; larger blocks repeat more chunks.
-CHUNK_BLOCK_BYTES = 16 << 20
+CHUNK_BLOCK_BYTES = 4 << 20
 #: Known texts are forgotten beyond this count, which bounds a worker's memory; results don't depend on it.
-MOST_KNOWN = 1_000_000
+MOST_KNOWN = 500_000
 
 #: Bytes that may follow a leading space: no white space begins with them in UTF-8.
 OPENS_WORD = np.ones(256, bool)
