@@ -15,19 +15,15 @@ import os
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from railgrid.llm.blocks import text_blocks
-from railgrid.llm.chunks import CHUNK_BLOCK_BYTES, Known, encode_block
+from railgrid.llm.chunks import CHUNK_BLOCK_BYTES, PieceEncoder, encode_block
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-#: Splits text into pre-tokens, as the vocabulary was trained.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 class RankQueue:
@@ -112,18 +108,11 @@ class BytePairCodec:
         pairs = (line.split() for line in rank_lines.splitlines() if line)
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.split = regex.compile(SPLIT_PATTERN)
-        self.pieces = Known(self.merge_all)
+        self.encode_chunks = PieceEncoder(self.merge_all)
 
     def merge_all(self, pieces: list[str]) -> list[bytes]:
         return [np.array(merge(p.encode(), self.ranks), np.uint32).tobytes() for p in pieces]
 
-    def encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
-        """Each chunk's ids as uint32 bytes."""
-        split = [self.split.findall(c.decode()) for c in chunks]
-        ids = iter(self.pieces([p for pieces in split for p in pieces]))
-        return [b"".join(islice(ids, len(pieces))) for pieces in split]
-
     def encode(self, text: str) -> list[int]:
         return np.frombuffer(b"".join(self.encode_chunks([text.encode()])), np.uint32).tolist()
 

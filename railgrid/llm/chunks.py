@@ -12,13 +12,18 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import regex
 
 from railgrid.llm.blocks import TextBlock
 
 #: Bytes of text encoded at once; larger blocks repeat more chunks.
-CHUNK_BLOCK_BYTES = 4 << 20
+CHUNK_BLOCK_BYTES = 8 << 20
 #: Known texts are forgotten beyond this count, which bounds a worker's memory; results don't depend on it.
-MOST_KNOWN = 500_000
+MOST_KNOWN = 1_000_000
+
+#: Splits text into the pre-tokens of byte-level BPE vocabularies.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT = regex.compile(SPLIT_PATTERN)
 
 #: Bytes that may follow a leading space: no white space begins with them in UTF-8.
 OPENS_WORD = np.ones(256, bool)
@@ -26,20 +31,23 @@ OPENS_WORD[:33] = False
 OPENS_WORD[[0xC2, 0xE1, 0xE2, 0xE3]] = False
 
 
-class Known[Text]:
-    """Remembers what ``encode`` returned for each text: its ids as uint32 bytes."""
+class PieceEncoder:
+    """Splits chunks into pre-tokens and remembers what ``encode`` returned for each: its ids as uint32 bytes."""
 
-    def __init__(self, encode: Callable[[list[Text]], list[bytes]]):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
         self.encode = encode
-        self.ids: dict[Text, bytes] = {}
-
-    def __call__(self, texts: list[Text]) -> list[bytes]:
-        new = list({t for t in texts if t not in self.ids})
-        if len(self.ids) + len(new) > MOST_KNOWN:
-            self.ids = {}
-            new = list(set(texts))
-        self.ids.update(zip(new, self.encode(new), strict=True))
-        return [self.ids[t] for t in texts]
+        self.known: dict[str, bytes] = {}
+
+    def __call__(self, chunks: list[bytes]) -> list[bytes]:
+        """Each chunk's ids as uint32 bytes."""
+        split = [SPLIT.findall(c.decode()) for c in chunks]
+        used = {piece for pieces in split for piece in pieces}
+        new = [piece for piece in used if piece not in self.known]
+        if len(self.known) + len(new) > MOST_KNOWN:
+            self.known, new = {}, list(used)
+        self.known.update(zip(new, self.encode(new), strict=True))
+        known = self.known
+        return [known[p[0]] if len(p) == 1 else b"".join([known[piece] for piece in p]) for p in split]
 
 
 def encode_block(block: TextBlock, encode: Callable[[list[bytes]], list[bytes]]) -> tuple[np.ndarray, np.ndarray]:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from railgrid.llm.blocks import text_blocks
-from railgrid.llm.chunks import CHUNK_BLOCK_BYTES, Known, encode_block
+from railgrid.llm.chunks import CHUNK_BLOCK_BYTES, PieceEncoder, encode_block
 from railgrid.llm.elias_fano import EliasFano
 from railgrid.llm.mixing import running_sums
 from railgrid.sources.store import new_store
@@ -38,17 +38,17 @@ BOUNDARIES = ("width", "low", "high", "samples")
 
 
 @lru_cache(maxsize=2)
-def chunk_encoder(vocabulary: str) -> tuple[Known[bytes], int]:
-    """An encoder of byte chunks by the tokenizers library, and the bytes that an id takes."""
+def chunk_encoder(vocabulary: str) -> tuple[PieceEncoder, int]:
+    """An encoder that uses the tokenizers library, and the bytes that an id takes."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(vocabulary)
     tokenizer.encode_special_tokens = True
 
-    def encode(chunks: list[bytes]) -> list[bytes]:
-        coded = tokenizer.encode_batch_fast([c.decode() for c in chunks], add_special_tokens=False)
+    def encode(pieces: list[str]) -> list[bytes]:
+        coded = tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
         return [np.array(c.ids, np.uint32).tobytes() for c in coded]
 
-    return Known(encode), 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
+    return PieceEncoder(encode), 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
 
 
 def read_vocabulary(tokenizer_dir: str | None = None) -> str:
