@@ -24,4 +24,4 @@ def contains_any_ascii_ci(text: Column | str, needles: Sequence[str]) -> Column:
 def strip_spaces(text: Column | str) -> Column:
     """Remove leading and trailing U+0020 spaces only."""
     t = F.col(text) if isinstance(text, str) else text
-    return F.regexp_replace(t, r"^ +| +$", "")
+    return F.trim(t)

@@ -12,9 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A valid service time: one or two hour digits, then minutes and seconds 00-59.
-SERVICE_TIME_PATTERN = r"^([0-9]{1,2}):([0-5][0-9]):([0-5][0-9])$"
+SERVICE_TIME_PATTERN = r"^([0-9]{1,2}):([0-5][0-9]):([0-5][0-9])\z"
 MAX_SERVICE_HOUR = 47
-DATE_TEXT_PATTERN = r"^[0-9]{8}$"
+DATE_TEXT_PATTERN = r"^[0-9]{8}\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -102,19 +102,18 @@ def earliest_arrival(
     origin: str = "H000",
     date: str = "20260316",
     depart_after: str = "08:00:00",
-    max_trips: int | None = None,
 ) -> DataFrame:
     """Earliest arrival at every station from ``origin``, leaving at ``depart_after`` on ``date``.
 
     Only trips whose service runs on ``date`` are used, with their valid
-    times. A change of trains at a station takes that station's longest
-    stop-level minimum transfer time (transfer type 2, rounded up to whole
-    minutes; 0 if none). Rounds: in round k, every trip is boarded at its
-    first call whose departure is at or after the time one can be ready at
-    that station, and every later call of that trip offers an arrival; the
-    best arrival per station is kept. Rounds stop when nothing improves (each
-    round that continues lowers some arrival, so this ends), or after
-    ``max_trips`` rounds when a limit on trips per journey is wanted.
+    times. Nobody boards where pickup_type or alights where drop_off_type is
+    1 (not available), or arrives before the train they boarded has left. A change of
+    trains at a station takes its longest minimum transfer time; stop-level
+    rules between two stations are walks of theirs (type 2 names the time,
+    rounded up to whole minutes; types 0 and 1 take none, type 3 forbids).
+    Each round boards every trip at its first call that can be reached in time,
+    offers an arrival at every later call, and walks on from the best arrivals
+    so far. Rounds end when nothing improves.
     """
     target = spark.createDataFrame([(date,)], "d string").select(F.try_to_date("d", "yyyyMMdd").alias("service_date"))
     running = (
@@ -123,7 +122,7 @@ def earliest_arrival(
         .select("service_id")
     )
     trips = loaded(spark, feed_dir, "trips", ["trip_id", "service_id"]).join(running, "service_id", "left_semi")
-    st = loaded(spark, feed_dir, "stop_times", ["trip_id", "stop_sequence", "stop_id", "arrival_time", "departure_time"])
+    st = loaded(spark, feed_dir, "stop_times", ["trip_id", "stop_sequence", "stop_id", "arrival_time", "departure_time", "pickup_type", "drop_off_type"])
     stops = loaded(spark, feed_dir, "stops", ["stop_id", "parent_station"])
     stations = call_station_map(stops)
     calls = (
@@ -133,28 +132,36 @@ def earliest_arrival(
             "trip_id",
             "stop_sequence",
             "station_id",
-            service_minutes("departure_time").alias("dep"),
-            service_minutes(F.coalesce("arrival_time", "departure_time")).alias("arr"),
+            F.when(~F.col("pickup_type").eqNullSafe(1), service_minutes("departure_time")).alias("dep"),
+            F.when(
+                ~F.col("drop_off_type").eqNullSafe(1), service_minutes(F.coalesce("arrival_time", "departure_time"))
+            ).alias("arr"),
         )
         .where(F.col("stop_sequence").isNotNull())
     )
     calls = cut_lineage(calls)
     tr = loaded(spark, feed_dir, "transfers", ["from_stop_id", "to_stop_id", "from_trip_id", "to_trip_id",
                                                "transfer_type", "min_transfer_time"])
-    change = (
-        tr.where(F.col("from_trip_id").isNull() & F.col("to_trip_id").isNull() & (F.col("transfer_type") == 2))
+    to_stations = stations.select(F.col("stop_id").alias("to_stop_id"), F.col("station_id").alias("_to"))
+    rules = cut_lineage(
+        tr.where(F.col("from_trip_id").isNull() & F.col("to_trip_id").isNull() & ~F.col("transfer_type").eqNullSafe(3))
         .join(stations, F.col("from_stop_id") == F.col("stop_id"))
-        .groupBy("station_id")
-        .agg(F.max(F.ceil(F.col("min_transfer_time") / 60)).cast("bigint").alias("_change"))
+        .join(to_stations, "to_stop_id")
+        .groupBy("station_id", "_to")
+        .agg(
+            F.min(F.coalesce(F.ceil(F.col("min_transfer_time") / 60), F.lit(0))).cast("bigint").alias("_walk"),
+            F.max(F.ceil(F.col("min_transfer_time") / 60)).cast("bigint").alias("_change"),
+        )
     )
-    change = cut_lineage(change)
+    walks = rules.where("station_id <> _to").select("station_id", "_to", "_walk")
+    change = rules.where("station_id = _to").select("station_id", "_change")
     start = service_minutes(F.lit(depart_after))
     best = spark.createDataFrame([(origin,)], "station_id string").select(
         "station_id", start.cast("bigint").alias("arrival_minute"), F.lit(0).alias("trips_used")
     )
     best = cut_lineage(best)
     k = 0
-    while max_trips is None or k < max_trips:
+    while True:
         k += 1
         ready = best.join(change, "station_id", "left").select(
             "station_id",
@@ -166,17 +173,21 @@ def earliest_arrival(
             calls.join(ready, "station_id")
             .where(F.col("dep").isNotNull() & (F.col("dep") >= F.col("_ready")))
             .groupBy("trip_id")
-            .agg(F.min("stop_sequence").alias("_board"))
+            .agg(F.min(F.struct("stop_sequence", "dep")).alias("_board"))
         )
         reached = (
             calls.join(boarding, "trip_id")
-            .where((F.col("stop_sequence") > F.col("_board")) & F.col("arr").isNotNull())
-            .groupBy("station_id")
-            .agg(F.min("arr").alias("_cand"))
+            .where((F.col("stop_sequence") > F.col("_board.stop_sequence")) & (F.col("arr") >= F.col("_board.dep")))
+            .select("station_id", F.struct(F.col("arr").cast("bigint").alias("at"), F.lit(k).alias("trips")).alias("_cand"))
+        )
+        walked = best.join(walks, "station_id").select(
+            F.col("_to").alias("station_id"),
+            F.struct((F.col("arrival_minute") + F.col("_walk")).alias("at"), F.col("trips_used").alias("trips")).alias("_cand"),
         )
+        reached = reached.unionByName(walked).groupBy("station_id").agg(F.min("_cand").alias("_cand"))
         improved = reached.join(best, "station_id", "left").where(
-            F.col("arrival_minute").isNull() | (F.col("_cand") < F.col("arrival_minute"))
-        ).select("station_id", F.col("_cand").cast("bigint").alias("arrival_minute"), F.lit(k).alias("trips_used"))
+            F.col("arrival_minute").isNull() | (F.col("_cand.at") < F.col("arrival_minute"))
+        ).select("station_id", F.col("_cand.at").alias("arrival_minute"), F.col("_cand.trips").alias("trips_used"))
         improved = cut_lineage(improved)
         if improved.limit(1).count() == 0:
             break

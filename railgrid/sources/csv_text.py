@@ -35,10 +35,11 @@ def read_feed_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a header CSV folder as text, bind columns by header name, cast to declared types.
 
     An absent column is NULL; a column the table does not declare is an error.
+    So is a folder whose files differ in their headers.
     Values that do not convert become NULL instead of failing the read.
     """
     table = spec(name)
-    text = spark.read.options(**_COMMON).option("multiLine", "true").option("inferSchema", "false").csv(path)
+    text = spark.read.options(**_COMMON).option("multiLine", "true").option("inferSchema", "false").option("enforceSchema", "false").csv(path)
     unknown = [c for c in text.columns if c not in table.column_names]
     if unknown:
         raise ValueError(f"{name}: unknown columns {sorted(unknown)}")

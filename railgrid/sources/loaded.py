@@ -180,12 +180,9 @@ def loaded(
     return out.select(*need, *(list(ORDER) if keep_order else []))
 
 
-# Up to this many files are numbered with a literal array in the plan; more
-# are numbered through a join with a (path, ordinal) table built from the
-# listing, broadcast up to MAX_BROADCAST_FILES entries.
-MAX_LITERAL_FILES = 2000
-MAX_BROADCAST_FILES = 200_000
+# A row's index in its file takes this many bits of the order key; the file's ordinal takes the rest.
 ROW_BITS = 40
+MAX_FILES = 1 << (63 - ROW_BITS)
 
 # Scheme and authority of a file URI: "file:", "file://" or "hdfs://host:port".
 _URI_PREFIX = r"^[A-Za-z][A-Za-z0-9+.\-]*:(//[^/]*)?"
@@ -207,13 +204,9 @@ def with_order_key(spark: SparkSession, df: DataFrame, files: Sequence[str]) ->
         return df.withColumn("_ord", row)
     scanned = F.regexp_replace(F.col(ORDER_FILE), _URI_PREFIX, "")
     missing = F.raise_error(F.concat(F.lit("file not in the table listing: "), F.col(ORDER_FILE)))
-    if len(paths) <= MAX_LITERAL_FILES:
-        ordinal = F.array_position(F.array(*[F.lit(p) for p in paths]), scanned) - 1
-        checked = F.when(ordinal >= 0, ordinal).otherwise(missing)
-        return df.withColumn("_ord", F.shiftleft(checked.cast("long"), ROW_BITS) + row)
+    if len(paths) > MAX_FILES:
+        raise ValueError(f"a table of {len(paths)} files has no order key; merge its files to at most {MAX_FILES}")
     index = spark.createDataFrame(list(enumerate(paths)), "_file_ordinal long, _file_key string")
-    if len(paths) <= MAX_BROADCAST_FILES:
-        index = F.broadcast(index)
     keyed = df.withColumn("_file_key", scanned).join(index, "_file_key", "left")
     checked = F.when(F.col("_file_ordinal").isNotNull(), F.col("_file_ordinal")).otherwise(missing)
     return keyed.withColumn("_ord", F.shiftleft(checked.cast("long"), ROW_BITS) + row).drop(

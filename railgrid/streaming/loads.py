@@ -36,17 +36,21 @@ from railgrid.sources.store import FeedStore, new_store
 Increment = tuple[str, Callable[[DataFrame], DataFrame]]
 
 
-def stream_source(spark: SparkSession, feed_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+def stream_source(spark: SparkSession, feed_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming DataFrame over one table's files, with its table-order columns.
 
     The table may be a folder of files or a single file; a single file is
-    watched through its folder with a file-name filter.
+    watched through its folder with a file-name filter. All files that wait are
+    read as one batch unless ``max_files_per_trigger`` limits it: files of one
+    batch are in table order whatever their times, later batches follow.
     """
     path = table_path(feed_dir, name)
     schema = spark.read.parquet(path).schema
     files = spark.read.parquet(path).inputFiles()
     base = path.rstrip("/").rsplit("/", 1)[-1]
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if len(files) == 1 and files[0].rstrip("/").endswith("/" + base):
         stream = reader.option("pathGlobFilter", base).parquet(path.rstrip("/").rsplit("/", 1)[0])
     else:
@@ -57,25 +61,18 @@ def stream_source(spark: SparkSession, feed_dir: str, name: str, max_files_per_t
     return align(ordered, spec(name))
 
 
-# A micro-batch's distinct keys are broadcast when there are at most this many.
-MAX_BROADCAST_BATCH_KEYS = 2_000_000
-
-
 def stored_matches(candidates: DataFrame, stored: DataFrame, name: str) -> DataFrame:
     """The stored rows a batch's keys could collide with.
 
-    The batch's distinct keys (bounded by the batch size) are broadcast and
-    the stored table's key columns are scanned against them map-side, so a
-    batch never shuffles the whole stored table. Translations are compared
+    Only the stored table's key columns are read, and matched with the
+    batch's distinct keys. Translations are compared
     on all seven columns and keep the full stored table.
     """
     table = spec(name)
     if name == "translations":
         return stored
     keys = candidates.where(~any_null(table.key)).select(*table.key).distinct()
-    if keys.count() > MAX_BROADCAST_BATCH_KEYS:
-        return stored
-    return stored.select(*table.key).join(F.broadcast(keys), list(table.key), "left_semi")
+    return stored.select(*table.key).join(keys, list(table.key), "left_semi")
 
 
 def stream_load(
@@ -85,7 +82,7 @@ def stream_load(
     store_dir: str,
     increments: Sequence[Increment] = (),
     stream_id: str = "stream",
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> FeedStore:
     """Run a stream load of one table until every available file is processed.
 

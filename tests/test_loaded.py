@@ -87,17 +87,10 @@ def test_hash_path_orders_files_before_rows(spark):
     assert rows(reports.peak_hour(spark, feed)) == [(5, 3), (8, 1)]
 
 
-def test_many_files_are_numbered_through_a_join(spark, monkeypatch):
-    import importlib
-
+def test_many_files_are_numbered_through_a_join(spark):
     from railgrid.plans import reports
 
-    loaded_module = importlib.import_module("railgrid.sources.loaded")
-
     calls = [_st("A", 1, "S", "05:00:00"), _st("B", 1, "S", "05:00:00"), _st("C", 1, "S", "05:00:00"),
              _st("K", 1, "S", "08:00:00"), _st("K", 1, "S", "09:00:00"), _st("K", 1, "S", "10:00:00")]
     feed = write_feed({"stop_times": calls}, chunks={"stop_times": [4, 1, 1]})
-    monkeypatch.setattr(loaded_module, "MAX_LITERAL_FILES", 1)
-    assert rows(reports.peak_hour(spark, feed)) == [(5, 3), (8, 1)]
-    monkeypatch.setattr(loaded_module, "MAX_BROADCAST_FILES", 1)
     assert rows(reports.peak_hour(spark, feed)) == [(5, 3), (8, 1)]

@@ -1,5 +1,6 @@
 """Stream loads: first row per key across micro-batches, restarts and crashes."""
 
+import os
 import shutil
 import tempfile
 
@@ -29,7 +30,7 @@ def test_stream_load_equals_batch_dedupe_across_micro_batches(spark):
     feed = write_feed({"stop_times": calls, "stops": [{"stop_id": f"P{i}"} for i in range(1, 5)]},
                       chunks={"stop_times": [5, 7, 6, 9]})
     store = tempfile.mkdtemp(prefix="stream-")
-    got = loads.stop_times_stream_load(spark, feed, store)
+    got = loads.stream_load(spark, feed, "stop_times", store, max_files_per_trigger=1).read("stop_times")
     expected = quality.dedupe_stop_times(spark, feed)
     assert sorted(rows(got), key=str) == sorted(rows(expected), key=str)
     batches = FeedStore(spark, store).commits().select("load_id").distinct().count()
@@ -38,6 +39,13 @@ def test_stream_load_equals_batch_dedupe_across_micro_batches(spark):
     assert rows(hours) == rows(reports.peak_hour(spark, feed))
 
 
+def test_waiting_files_load_in_table_order_whatever_their_times(spark):
+    feed = write_feed({"stop_times": _calls()}, chunks={"stop_times": [12, 15]})
+    os.utime(f"{feed}/stop_times.parquet/part-00001.parquet", (1_000_000_000, 1_000_000_000))
+    hours = loads.peak_hour_stream(spark, feed, tempfile.mkdtemp(prefix="stream-"))
+    assert rows(hours) == rows(reports.peak_hour(spark, feed))
+
+
 def test_stream_restart_picks_up_new_files_only(spark):
     calls = _calls()
     feed = write_feed({"stop_times": calls}, chunks={"stop_times": [12, 15]})
@@ -68,9 +76,9 @@ def test_stream_crash_before_commit_neither_loses_nor_repeats(spark, monkeypatch
 
     monkeypatch.setattr(FeedStore, "commit_many", flaky)
     with pytest.raises(Exception):
-        loads.stream_load(spark, feed, "stop_times", store)
+        loads.stream_load(spark, feed, "stop_times", store, max_files_per_trigger=1)
     monkeypatch.setattr(FeedStore, "commit_many", real)
-    loads.stream_load(spark, feed, "stop_times", store)
+    loads.stream_load(spark, feed, "stop_times", store, max_files_per_trigger=1)
     got = FeedStore(spark, store).read("stop_times")
     assert sorted(rows(got), key=str) == sorted(rows(quality.dedupe_stop_times(spark, feed)), key=str)
 
