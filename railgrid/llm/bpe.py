@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from railgrid.llm.blocks import text_blocks
-from railgrid.llm.chunks import CHUNK_BLOCK_BYTES, PieceEncoder, encode_block
+from railgrid.llm.chunks import CHUNK_BLOCK_BYTES, MOST_KNOWN, PieceEncoder, encode_block
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -104,11 +104,11 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 class BytePairCodec:
     """Encodes and decodes by a rank file: lines of base64 token and rank."""
 
-    def __init__(self, rank_lines: bytes):
+    def __init__(self, rank_lines: bytes, most_known: int = MOST_KNOWN):
         pairs = (line.split() for line in rank_lines.splitlines() if line)
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.encode_chunks = PieceEncoder(self.merge_all)
+        self.encode_chunks = PieceEncoder(self.merge_all, most_known)
 
     def merge_all(self, pieces: list[str]) -> list[bytes]:
         return [np.array(merge(p.encode(), self.ranks), np.uint32).tobytes() for p in pieces]
@@ -121,8 +121,8 @@ class BytePairCodec:
 
 
 @lru_cache(maxsize=2)
-def codec(rank_lines: bytes) -> BytePairCodec:
-    return BytePairCodec(rank_lines)
+def codec(rank_lines: bytes, most_known: int = MOST_KNOWN) -> BytePairCodec:
+    return BytePairCodec(rank_lines, most_known)
 
 
 def read_ranks(tokenizer_dir: str | None = None) -> bytes:
@@ -131,12 +131,13 @@ def read_ranks(tokenizer_dir: str | None = None) -> bytes:
         return lines.read()
 
 
-def encode_documents(docs: DataFrame, rank_lines: bytes) -> DataFrame:
+def encode_documents(docs: DataFrame, rank_lines: bytes, most_known: int = MOST_KNOWN) -> DataFrame:
     """The documents' other columns, ``n_tokens``, ``token_ids`` (little-endian uint32) and two digests.
 
     ``ids_sha256`` is over the ids, ``decoded_sha256`` over the bytes they
     decode to. Null and empty texts have no ids. Input columns with the names
-    of the new ones are replaced.
+    of the new ones are replaced. A worker remembers up to ``most_known``
+    pre-tokens; fewer take less memory and more time.
     """
     new = ["n_tokens", "token_ids", "ids_sha256", "decoded_sha256"]
     passed = [c for c in docs.columns if c not in ("text", *new)]
@@ -145,7 +146,7 @@ def encode_documents(docs: DataFrame, rank_lines: bytes) -> DataFrame:
         schema = schema.add(name, kind)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = codec(rank_lines)
+        own = codec(rank_lines, most_known)
         for block in text_blocks(batches, most=CHUNK_BLOCK_BYTES):
             ids, first = encode_block(block, own.encode_chunks)
             texts = [ids[a:b] for a, b in zip(first[:-1], first[1:], strict=True)]
@@ -167,5 +168,5 @@ def encoded_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tokenize_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents' token ids in place of their texts."""
-    return encode_documents(docs, read_ranks())
+    """The documents' token ids in place of their texts. Workers keep memory free for what earlier stages left in the executors."""
+    return encode_documents(docs, read_ranks(), most_known=200_000)

@@ -17,7 +17,7 @@ import regex
 from railgrid.llm.blocks import TextBlock
 
 #: Bytes of text encoded at once; larger blocks repeat more chunks.
-CHUNK_BLOCK_BYTES = 8 << 20
+CHUNK_BLOCK_BYTES = 4 << 20
 #: Known texts are forgotten beyond this count, which bounds a worker's memory; results don't depend on it.
 MOST_KNOWN = 1_000_000
 
@@ -34,8 +34,8 @@ OPENS_WORD[[0xC2, 0xE1, 0xE2, 0xE3]] = False
 class PieceEncoder:
     """Splits chunks into pre-tokens and remembers what ``encode`` returned for each: its ids as uint32 bytes."""
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
-        self.encode = encode
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], most_known: int = MOST_KNOWN):
+        self.encode, self.most_known = encode, most_known
         self.known: dict[str, bytes] = {}
 
     def __call__(self, chunks: list[bytes]) -> list[bytes]:
@@ -43,7 +43,7 @@ class PieceEncoder:
         split = [SPLIT.findall(c.decode()) for c in chunks]
         used = {piece for pieces in split for piece in pieces}
         new = [piece for piece in used if piece not in self.known]
-        if len(self.known) + len(new) > MOST_KNOWN:
+        if len(self.known) + len(new) > self.most_known:
             self.known, new = {}, list(used)
         self.known.update(zip(new, self.encode(new), strict=True))
         known = self.known
