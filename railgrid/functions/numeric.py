@@ -31,3 +31,31 @@ def percent_half_up(part: Column | str, whole: Column | str) -> Column:
     w = _col(whole).cast("bigint")
     hundredths = floor_div(p * F.lit(20000) + w, w * F.lit(2))
     return F.when(w > 0, hundredths.cast("double") / F.lit(100.0))
+
+
+# A decimal number: sign, digits, fraction and exponent, between optional spaces.
+NUMBER_PATTERN = r"^ *([+-]?)(?=\.?[0-9])([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))? *\z"
+
+
+def decimal_number(text: Column | str) -> Column:
+    """The double that a decimal number's text stands for; NULL for any other text, such as ``NaN`` or ``1,5``."""
+    t = _col(text)
+    return F.when(t.rlike(NUMBER_PATTERN), F.trim(t).try_cast("double"))
+
+
+def whole_number(text: Column | str) -> Column:
+    """The 64-bit whole number that a text stands for, however written: ``7``, ``+07``, ``7.0`` and ``0.7e1`` give 7.
+
+    Worked out on the digits, so no rounding can turn a fraction into a whole
+    number. Other text, fractions and larger numbers give NULL.
+    """
+    t = _col(text)
+    sign, whole, part, power = (F.regexp_extract(t, NUMBER_PATTERN, i) for i in range(1, 5))
+    digits = F.concat(whole, part)
+    leading = F.regexp_replace(digits, r"0+\z", "")
+    exponent = F.when(power == "", F.lit(0)).otherwise(power.try_cast("int")).cast("bigint")
+    zeros = exponent - F.length(part) + F.length(digits) - F.length(leading)
+    # Twenty zeros after any digit are beyond 64 bits already.
+    written = F.concat(sign, leading, F.repeat(F.lit("0"), F.least(zeros, F.lit(20)).cast("int")))
+    uncommon = F.when(leading == "", F.lit(0).cast("bigint")).when(zeros >= 0, written.try_cast("bigint"))
+    return F.when(t.rlike(r"^[0-9]+\z"), t.try_cast("bigint")).when(t.rlike(NUMBER_PATTERN), uncommon)

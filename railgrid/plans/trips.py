@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from railgrid.functions import percent_half_up, service_minutes, strip_spaces
 from railgrid.operators.sequence import with_previous
+from railgrid.plans.reports import feed_active_dates
 from railgrid.sources.loaded import loaded
 
 
@@ -309,3 +310,23 @@ def route_service_span(spark: SparkSession, feed_dir: str) -> DataFrame:
         "last_arrival_minute",
         (F.col("last_arrival_minute") - F.col("first_departure_minute")).alias("span_minutes"),
     )
+
+
+def route_service_span_by_date(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Per route and service date: trips run, first departure and last arrival in service minutes.
+
+    Trips are summed per route and service before they meet the service's
+    dates, so a busy route sends one row per service into that join. Invalid
+    times are ignored; such trips still count.
+    """
+    trips = loaded(spark, feed_dir, "trips", ["trip_id", "route_id", "service_id"]).where(F.col("route_id").isNotNull())
+    ends = _trip_ends(spark, feed_dir).select(
+        "trip_id", service_minutes("origin_departure").alias("_dep"), service_minutes("final_arrival").alias("_arr")
+    )
+    per_service = trips.join(ends, "trip_id").groupBy("route_id", "service_id").agg(
+        F.count(F.lit(1)).alias("_trips"), F.min("_dep").alias("_dep"), F.max("_arr").alias("_arr")
+    )
+    dated = per_service.join(feed_active_dates(spark, feed_dir), "service_id")
+    return dated.groupBy("route_id", "service_date").agg(
+        F.sum("_trips").alias("trips_run"), F.min("_dep").alias("first_departure"), F.max("_arr").alias("last_arrival")
+    )

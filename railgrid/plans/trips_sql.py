@@ -1,7 +1,10 @@
 """DuckDB SQL stating what each trip query returns, used to test the Spark plans."""
 
 from railgrid.plans.loaded_sql import (
+    ACTIVE_DATES,
     LOADED_AGENCY,
+    LOADED_CALENDAR,
+    LOADED_CALENDAR_DATES,
     LOADED_ROUTES,
     LOADED_STOP_TIMES,
     LOADED_TRANSFERS,
@@ -156,3 +159,12 @@ SELECT r.route_id, r.route_short_name, coalesce(p.timed_trips, 0)::BIGINT AS tim
        p.last_arrival_minute - p.first_departure_minute AS span_minutes
 FROM l_routes r LEFT JOIN per_route p ON p.route_id = r.route_id
 """
+
+ROUTE_SERVICE_SPAN_BY_DATE_SQL = f"""{_TRIP_ENDS},
+{LOADED_TRIPS}, {LOADED_CALENDAR}, {LOADED_CALENDAR_DATES}, {ACTIVE_DATES}
+SELECT t.route_id, a.service_date, count(*) AS trips_run,
+       min({MINUTES_OF.format(t="origin_departure")})::BIGINT AS first_departure,
+       max({MINUTES_OF.format(t="final_arrival")})::BIGINT AS last_arrival
+FROM ends e JOIN l_trips t ON t.trip_id = e.trip_id JOIN active a ON a.service_id = t.service_id
+WHERE t.route_id IS NOT NULL GROUP BY t.route_id, a.service_date
+"""

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railgrid.functions.numeric import whole_number
 from railgrid.sources.feed import spec
 
 _COMMON = {
@@ -50,13 +51,7 @@ def read_feed_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
         elif t.typeName() == "string":
             cols.append(F.col(c))
         elif t.typeName() == "long":
-            cols.append(integral_text(F.col(c)).alias(c))
+            cols.append(whole_number(c).alias(c))
         else:
             cols.append(F.col(c).try_cast(t).alias(c))
     return text.select(*cols)
-
-
-def integral_text(text):
-    """A whole number from text: ``7`` and ``7.0`` give 7; anything else gives NULL."""
-    whole = F.regexp_extract(text, r"^\s*([+-]?[0-9]+)(\.0*)?\s*$", 1)
-    return F.coalesce(text.try_cast("bigint"), F.when(whole != "", whole.try_cast("bigint")))
