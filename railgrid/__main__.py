@@ -28,6 +28,9 @@ def main(argv: list[str] | None = None) -> None:
         result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
+        left_out = result.offset(args.show).count()
+        if left_out:
+            print(f"{left_out} more rows not shown; --show or --out gives them")
 
 
 if __name__ == "__main__":

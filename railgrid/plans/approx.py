@@ -23,12 +23,12 @@ from railgrid.sources.loaded import loaded
 
 
 def approx_distinct_trips_per_stop(
-    spark: SparkSession, feed_dir: str, relative_error: float = 0.01
+    spark: SparkSession, feed_dir: str, relative_error: float = 0.02
 ) -> DataFrame:
     """Exact calls and estimated distinct trips per stop.
 
-    With a relative standard error of 1%, 95% of estimates fall within about
-    2% of the truth. An estimate never exceeds the stop's exact call count.
+    With a relative standard error of 2%, 95% of estimates fall within about
+    4% of the truth. An estimate never exceeds the stop's exact call count.
     """
     st = loaded(spark, feed_dir, "stop_times", ["stop_id", "trip_id"]).where(F.col("stop_id").isNotNull())
     per_stop = st.groupBy("stop_id").agg(

@@ -46,8 +46,8 @@ def _station_calls(spark: SparkSession, feed_dir: str) -> DataFrame:
 def one_trip_links(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Distinct (src, dst) station pairs where some trip calls at src before dst, src != dst.
 
-    Trips collapse to distinct station patterns first; pairs are then taken
-    per pattern, position i before position j.
+    Trips collapse to distinct station patterns first; pairs are then formed
+    inside each pattern's row, position i before position j.
     """
     calls = _station_calls(spark, feed_dir)
     patterns = (
@@ -55,16 +55,12 @@ def one_trip_links(spark: SparkSession, feed_dir: str) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("stop_sequence", "station_id"))).alias("_c"))
         .select(F.transform("_c", lambda c: c["station_id"]).alias("pattern"))
         .distinct()
-        .select(F.xxhash64("pattern").alias("_pid"), "pattern")
     )
-    positions = patterns.select("_pid", F.posexplode("pattern").alias("_pos", "station_id"))
-    later = positions.select(
-        F.col("_pid").alias("_pid2"), F.col("_pos").alias("_pos2"), F.col("station_id").alias("dst")
+    pairs = F.expr(
+        """array_distinct(flatten(transform(pattern, (a, i) ->
+            transform(slice(pattern, i + 2, size(pattern)), b -> struct(a AS src, b AS dst)))))"""
     )
-    pairs = positions.join(
-        later, (F.col("_pid") == F.col("_pid2")) & (F.col("_pos") < F.col("_pos2"))
-    ).select(F.col("station_id").alias("src"), "dst")
-    return pairs.where(F.col("src") != F.col("dst")).distinct()
+    return patterns.select(F.inline(pairs)).where(F.col("src") != F.col("dst")).distinct()
 
 
 def station_reachability(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -357,8 +357,9 @@ def platform_bottlenecks_all_stations(spark: SparkSession, feed_dir: str, k: int
 def peak_hour_by_operating_days(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Departures per clock hour, each weighted by its service's number of active dates.
 
-    Calls are first counted per (trip, hour), then joined to trips and to the
-    per-service date counts, so neither join carries raw calls.
+    Calls are counted per (trip, hour) before the join with trips, and per
+    (service, hour) before the join with date counts, so a busy service sends
+    at most 24 rows into it.
     """
     firsts = first_values(
         spark, feed_dir, "stop_times", {"hour_of_day": clock_hour("departure_time")}, ["departure_time"]
@@ -370,9 +371,9 @@ def peak_hour_by_operating_days(spark: SparkSession, feed_dir: str) -> DataFrame
     )
     trips = loaded(spark, feed_dir, "trips", ["trip_id", "service_id"]).where(F.col("trip_id").isNotNull())
     dates = service_date_counts(feed_active_dates(spark, feed_dir))
+    per_service_hour = per_trip_hour.join(trips, "trip_id").groupBy("service_id", "hour_of_day").agg(F.sum("_calls").alias("_calls"))
     weighted = (
-        per_trip_hour.join(trips, "trip_id")
-        .join(dates, "service_id", "left")
+        per_service_hour.join(dates, "service_id", "left")
         .select("hour_of_day", (F.col("_calls") * F.coalesce(F.col("active_dates"), F.lit(0))).alias("_w"))
     )
     per_hour = weighted.groupBy("hour_of_day").agg(F.sum("_w").cast("bigint").alias("departure_count"))

@@ -107,15 +107,17 @@ def stops_without_calls(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def transfer_rules_by_station(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Interchange rules per station of the from-stop and transfer type."""
-    tr = loaded(spark, feed_dir, "transfers")
-    rules = tr.join(call_station_map(_stops(spark, feed_dir)), tr["from_stop_id"] == F.col("stop_id"))
-    return rules.groupBy("station_id", "transfer_type").agg(
-        F.count(F.lit(1)).alias("rule_count"),
-        F.count_if(F.col("from_trip_id").isNotNull() & F.col("to_trip_id").isNotNull())
-        .cast("bigint")
-        .alias("trip_level_rules"),
-        F.min("min_transfer_time").alias("min_time"),
-        F.max("min_transfer_time").alias("max_time"),
+    per_stop = loaded(spark, feed_dir, "transfers").groupBy(F.col("from_stop_id").alias("stop_id"), "transfer_type").agg(
+        F.count(F.lit(1)).alias("_rules"),
+        F.count_if(F.col("from_trip_id").isNotNull() & F.col("to_trip_id").isNotNull()).alias("_of_trips"),
+        F.min("min_transfer_time").alias("_min"),
+        F.max("min_transfer_time").alias("_max"),
+    )
+    return per_stop.join(call_station_map(_stops(spark, feed_dir)), "stop_id").groupBy("station_id", "transfer_type").agg(
+        F.sum("_rules").alias("rule_count"),
+        F.sum("_of_trips").alias("trip_level_rules"),
+        F.min("_min").alias("min_time"),
+        F.max("_max").alias("max_time"),
     )
 
 
