@@ -23,7 +23,10 @@ from railgrid.operators.graph import cut_lineage
 
 #: Forms of address by the gender they tell, with the abbreviation's point where it has one.
 TITLES = {"female": "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Г-жа|Госпожа", "male": "Mr|Herr|Monsieur|Señor|Sr|Г-н|Господин"}
-NAME = r"[^\W\d_a-zа-яß-öø-ÿ][\w'’-]+"
+#: A capitalised word, without an English possessive ending.
+NAME = r"[^\W\d_a-zа-яß-öø-ÿ](?:\w|['’-](?=\w)(?!s\b))+"
+CAPITALISED = re.compile(rf"(?<!\w){NAME}")
+WORD_PART = re.compile(r"\w+")
 #: What is personal data, by type. Of overlapping finds the first type counts.
 PATTERNS = {
     "email": re.compile(r"(?<![\w.%+-])[\w.%+-]+@[\w-]+(?:\.[\w-]+)+"),
@@ -63,7 +66,32 @@ def find_private(text: str) -> list[tuple[str, int, int]]:
                 found += [(f"{kind} given name", *match.span(1)), (f"{kind} surname", *match.span(2))]
             else:
                 found.append((f"{kind} surname", *match.span(1)))
-    return sorted(found, key=lambda f: f[1])
+    return with_mentions(text, sorted(found, key=lambda f: f[1]))
+
+
+def with_mentions(text: str, found: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
+    """The finds, and every mention of their names without a form of address.
+
+    A mention is of the person last addressed by that name, or else of the
+    first who is later.
+    """
+    people: dict[str, str] = {}
+    for kind, start, end in found:
+        if kind.endswith("name"):
+            people.setdefault(text[start:end], kind)
+    if not people:
+        return found
+    every, at = [], 0
+    for kind, start, end in [*found, ("", len(text), len(text))]:
+        for word in CAPITALISED.finditer(text, at, start):
+            parts = [word.span()] if word[0] in people else [p.span() for p in WORD_PART.finditer(text, *word.span())]
+            every += [(people[text[a:b]], a, b) for a, b in parts if text[a:b] in people]
+        if kind:
+            every.append((kind, start, end))
+        if kind.endswith("name"):
+            people[text[start:end]] = kind
+        at = end
+    return every
 
 
 def passes_luhn(digits: str) -> bool:
