@@ -27,6 +27,11 @@ TITLES = {"female": "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Г-жа|Госпо
 NAME = r"[^\W\d_a-zа-яß-öø-ÿ](?:\w|['’-](?=\w)(?!s\b))+"
 CAPITALISED = re.compile(rf"(?<!\w){NAME}")
 WORD_PART = re.compile(r"\w+")
+#: A phone number that ends in groups of two digits, with one separator throughout: after a country code, or nine or ten digits from a 0.
+PAIRED_PHONE = (
+    r"(?<![\w+])(?<!\d\d[ .-])(?:(?:\+|00)[1-9]\d{0,2}[ .-]?(?:\(0\)[ .-]?)?[1-9]\d{0,2}|(?=0(?:[ .-]?\d){8,9}(?!\d))0[1-9]\d{0,2})"
+    r"([ .-])\d{2,3}(?:\1\d\d){2,3}(?!\w|\1\d\d(?!\w))"
+)
 #: What is personal data, by type. Of overlapping finds the first type counts.
 PATTERNS = {
     "email": re.compile(r"(?<![\w.%+-])[\w.%+-]+@[\w-]+(?:\.[\w-]+)+"),
@@ -34,7 +39,7 @@ PATTERNS = {
     "ip": re.compile(r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\w)"),
     "card": re.compile(r"(?<![\w+])(?:\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}|\d{4}[ -]?\d{6}[ -]?\d{5}|\d{13,19})(?!\w)"),
     "social": re.compile(r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"),
-    "phone": re.compile(r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]?\d{3,4}(?!\w)|(?<!\w)\+\d{8,15}(?!\w)"),
+    "phone": re.compile(r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]?\d{3,4}(?!\w)|(?<!\w)\+\d{8,15}(?!\w)|" + PAIRED_PHONE),
     **{gender: re.compile(rf"\b(?:{titles})\.? ({NAME})(?: ({NAME}))?") for gender, titles in TITLES.items()},
 }
 #: A text without any of this holds no personal data; read by Spark.
