@@ -38,6 +38,8 @@ CLASSES = (
     (frozenset("0123456789ABCDEF"), 3.0),
     (frozenset("abcdefghijklmnopqrstuvwxyz"), 99.0),
     (frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZ"), 99.0),
+    (frozenset("abcdefghijklmnopqrstuvwxyz0123456789"), 3.5),
+    (frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"), 3.45),
 )
 MIXED_BITS = 3.9
 #: Harmless strings: UUIDs, words joined by hyphens or slashes, and documented example keys.
