@@ -42,10 +42,13 @@ CLASSES = (
     (frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"), 3.45),
 )
 MIXED_BITS = 3.9
-#: Harmless strings: UUIDs, words joined by hyphens or slashes, and documented example keys.
-ALLOWED = re.compile(
-    r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|/?[A-Za-z]+([-_/][A-Za-z]+)+/?|.*EXAMPLE.*"
+#: Harmless strings: UUIDs, and words joined by hyphens or slashes.
+ALLOWED = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|/?[A-Za-z]+([-_/][A-Za-z]+)+/?")
+#: Documented example keys: secrets of 40 characters, session tokens, and others without joining characters.
+EXAMPLE_KEY = re.compile(
+    r"[A-Za-z0-9+/]{30}EXAMPLEKEY(?![A-Za-z0-9])|AQoEXAMPLE[A-Za-z0-9+/]*|(?<![A-Za-z0-9])[A-Za-z0-9]+EXAMPLE(?:KEY)?(?![A-Za-z0-9])"
 )
+JOINING = "/_=-"
 
 Span = tuple[int, int, int]
 
@@ -91,12 +94,24 @@ def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
     known = known_secrets(text)
     more = []
     for match in CANDIDATE.finditer(text):
-        if ALLOWED.fullmatch(match[0]) or any(a < match.end() and match.start() < b for a, _, b in known):
-            continue
-        more += [(match.start() + a, 3, match.start() + b) for a, b in random_parts(match[0])]
+        for start, end in unexplained(text, match, known):
+            part = text[start:end]
+            if not ALLOWED.fullmatch(part if part == match[0] else part.strip(JOINING)):
+                more += [(start + a, 3, start + b) for a, b in random_parts(part)]
     return known, more
 
 
+def unexplained(text: str, string: re.Match[str], known: list[Span]) -> Iterator[tuple[int, int]]:
+    """(start, end) of the parts of an unbroken string between known secrets and example keys."""
+    start, end = string.span()
+    explained = [(a, b) for a, _, b in known if a < end and start < b]
+    explained += [m.span() for m in EXAMPLE_KEY.finditer(text, start, end)]
+    for a, b in [*sorted(explained), (end, end)]:
+        if a > start:
+            yield start, a
+        start = max(start, b)
+
+
 def written(spans: list[Span]) -> str:
     return ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in spans)
 
