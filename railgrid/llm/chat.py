@@ -15,11 +15,18 @@ from pyspark.sql import functions as F
 from railgrid.llm.mixing import running_sums
 from railgrid.llm.text_columns import word_count
 
-#: Tokens (words, plus the turn's markers) of a window's new turns, and of the turns it repeats; the system turn comes on top.
+#: Tokens (see ``token_count``, plus the turn's markers) of a window's new turns, and of the turns it repeats; the system turn comes on top.
 NEW_TOKENS, HISTORY_TOKENS, MARKER_TOKENS = 2048, 512, 4
+#: UTF-8 bytes that a token holds on average; scripts without spaces are measured by them.
+TOKEN_BYTES = 4
 START, END = "<|im_start|>", "<|im_end|>\n"
 
 
+def token_count(text: Column) -> Column:
+    """The text's words, or its bytes by ``TOKEN_BYTES`` where that is more."""
+    return F.greatest(word_count(text), F.ceil(F.octet_length(text) / TOKEN_BYTES))
+
+
 def escaped(text: Column) -> Column:
     """The text without the two characters that open a control string; a backslash is put between them."""
     return F.regexp_replace(text, r"<(\\*)\|", r"<$1\\|")
@@ -48,7 +55,7 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     roles are empty, null turns come last, and turns alike in number follow by role and text.
     """
     filled = turns.select("conv_id", "turn", *(F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")))
-    sized = filled.withColumn("tokens", word_count(F.col("text")) + MARKER_TOKENS)
+    sized = filled.withColumn("tokens", token_count(F.col("text")) + MARKER_TOKENS)
     placed = running_sums(sized, ["conv_id"], ["turn", "role", "text"], {"before": "tokens"})
     half = NEW_TOKENS // 2
     placed = placed.withColumns({"span": F.floor(F.col("before") / half), "large": F.col("tokens") > half})
