@@ -164,7 +164,25 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_groups(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"))
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """The documents with a ``_key`` for each doc_id and text.
+
+    It is the doc_id itself where only one row has it. Others get a hash from
+    2^62 on, so of near copies the one with a doc_id of its own stays.
+    """
+    shared = cut_lineage(docs.groupBy(F.col("doc_id").alias("_id")).count().where("count > 1 or _id is null"))
+    if shared.isEmpty():
+        return docs.withColumn("_key", F.col("doc_id"))
+    hashed = F.xxhash64("doc_id", "text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    marked = docs.join(shared.select("_id", F.lit(True).alias("_shared")), F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+    return marked.withColumn("_key", F.when(F.col("_shared"), hashed).otherwise(F.col("doc_id"))).select(*docs.columns, "_key")
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies, with its columns unchanged (five-word shingles)."""
-    dropped = near_groups(docs, words=5).where("not kept").select(F.col("doc_id").alias("_id"))
-    return docs.join(dropped, F.col("doc_id") == F.col("_id"), "left_anti")
+    """One document of each group of near copies, with its columns unchanged (five-word shingles).
+
+    Different texts that share a doc_id are documents of their own.
+    """
+    keyed = with_row_keys(docs)
+    dropped = near_groups(keyed.select(F.col("_key").alias("doc_id"), "text"), words=5).where("not kept").select(F.col("doc_id").alias("_id"))
+    return keyed.join(dropped, F.col("_key") == F.col("_id"), "left_anti").select(*docs.columns)
