@@ -113,6 +113,17 @@ def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
     return mix((prefix[end] - prefix[start]) * inverse[start])
 
 
+def word_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The same as ``span_hashes`` for ascending spans that don't overlap, in pieces, so that a long text needs little memory."""
+    pieces = np.searchsorted(start, np.arange(0, len(data) + BLOCK_BYTES, BLOCK_BYTES))
+    found = [np.zeros(0, np.uint64)]
+    for first, last in zip(pieces[:-1].tolist(), pieces[1:].tolist(), strict=True):
+        if first < last:
+            base = start[first]
+            found.append(span_hashes(data[base : end[last - 1]], start[first:last] - base, end[first:last] - base))
+    return np.concatenate(found)
+
+
 def gram_hashes(words: np.ndarray, n: int) -> np.ndarray:
     """Order-sensitive hash of every run of ``n`` word hashes, also those that cross texts."""
     if len(words) < n:
