@@ -42,3 +42,18 @@ def with_previous(
             for c in fields
         ],
     )
+
+
+def numbered(df: DataFrame, group: Sequence[str], order: str, name: str, bucket_width: int = 4096) -> DataFrame:
+    """Add ``name``: a row's place in its group from 1, by ``order`` (integers, unique within a group).
+
+    Rows are numbered within buckets of ``bucket_width`` consecutive order
+    values, and offset by the rows of the group's earlier buckets.
+    """
+    x = df.withColumn("_bucket", F.floor(F.col(order) / F.lit(bucket_width)))
+    earlier = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = x.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select(*group, "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    place = F.row_number().over(Window.partitionBy(*group, "_bucket").orderBy(order))
+    joined = x.withColumn("_place", place).join(offsets, [*group, "_bucket"])
+    return joined.select(*df.columns, (F.col("_offset") + F.col("_place")).alias(name))

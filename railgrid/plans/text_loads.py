@@ -9,24 +9,27 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railgrid.plans.ingest import append_table
-from railgrid.sources.feed import FEED, TABLE_NAMES, spec
+from railgrid.plans.ingest import append_table, check_not_null
+from railgrid.sources.csv_records import file_headers, named_values, read_records
+from railgrid.sources.feed import TABLE_NAMES, spec
 from railgrid.sources.loaded import ORDER, ORDER_FILE, any_null
 from railgrid.sources.store import FeedStore, new_store
-from railgrid.sources.text_lines import FeedRejected, conversion_counts, stage_records, typed_table
+from railgrid.sources.text_lines import BAD, check_headers, conversion_counts, stage_records, stage_tables
 
 LOG = logging.getLogger(__name__)
 
-NUMBER_TABLES = [t.name for t in FEED.values() if len(t.text_columns) < len(t.columns)]
-
 
 def _feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/feed_lines.parquet")
 
 
-def bad_values(records: DataFrame) -> DataFrame:
-    """Per number column of every table: non-empty values, and those that are no value of its type."""
-    return reduce(DataFrame.unionByName, [conversion_counts(records, name) for name in NUMBER_TABLES])
+def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every named field of every record in the text files of ``feed_lines``, whatever table they belong to."""
+    folder = new_store(spark, "scan")
+    read_records(_feed_lines(spark, data_dir)).write.parquet(f"{folder}/records")
+    records = spark.read.parquet(f"{folder}/records")
+    file_headers(records).write.parquet(f"{folder}/headers")
+    return named_values(records, spark.read.parquet(f"{folder}/headers"))
 
 
 def load_text_feed(spark: SparkSession, lines: DataFrame, store_dir: str | None = None, load_id: str | None = None) -> DataFrame:
@@ -36,25 +39,20 @@ def load_text_feed(spark: SparkSession, lines: DataFrame, store_dir: str | None
     one, or if a NOT NULL column holds NULL after conversion. Tables without a
     file are skipped with a warning. Reusing a ``load_id`` resumes that load.
     """
-    records, present = stage_records(spark, lines)
+    records, headers, present = stage_records(lines)
+    check_headers(headers)
     for name in TABLE_NAMES:
         if name not in present:
             LOG.warning("feed table %s has no text file and is skipped", name)
-    nulls = []
-    for name in TABLE_NAMES:
-        needed = spec(name).not_null
-        if name in present and needed:
-            counts = typed_table(records, name).agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in needed]).first()
-            nulls += [f"{name}.{c}={counts[c]}" for c in needed if counts[c]]
-    if nulls:
-        raise FeedRejected("NULL in NOT NULL columns: " + ", ".join(nulls))
-    bad = {r.table_name: r.n for r in bad_values(records).groupBy("table_name").agg(F.sum("bad_values").alias("n")).collect()}
+    tables = stage_tables(records, headers, present)
+    check_not_null({name: tables[name] for name in present})
+    bad = {r.table_name: r.n for r in conversion_counts(tables).groupBy("table_name").agg(F.sum("bad_values").alias("n")).collect()}
     store = FeedStore(spark, store_dir or new_store(spark, "store"))
     load_id, log = load_id or uuid.uuid4().hex, store.committed_all()
     report = []
     for name in TABLE_NAMES:
         if name in present:
-            read, inserted = append_table(store, name, load_id, log, typed_table(records, name))
+            read, inserted = append_table(store, name, load_id, log, tables[name].drop(BAD))
             report.append((name, read, inserted, read - inserted, bad.get(name, 0), "loaded"))
         else:
             report.append((name, 0, 0, 0, 0, "missing"))
@@ -70,16 +68,23 @@ def feed_text_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_bad_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per number column: how many values a load of the text feed stores as NULL because they don't convert."""
-    return bad_values(stage_records(spark, _feed_lines(spark, data_dir))[0])
+    return conversion_counts(staged_feed(_feed_lines(spark, data_dir)))
+
+
+def staged_feed(lines: DataFrame) -> dict[str, DataFrame]:
+    """All feed tables of a text feed, read and converted."""
+    records, headers, present = stage_records(lines)
+    check_headers(headers)
+    return stage_tables(records, headers, present)
 
 
-def compare_releases(records: DataFrame, name: str, newest: str) -> DataFrame:
+def compare_releases(table: DataFrame, name: str, newest: str) -> DataFrame:
     """One table's keys by what became of them: added, removed, changed or unchanged in the newest release."""
     key = spec(name).key
     others = [c for c in spec(name).column_names if c not in key]
     row = F.struct(*ORDER, F.struct(*others).alias("row"))
     new = F.startswith(F.col(ORDER_FILE), F.lit(f"{newest}/"))
-    rows = typed_table(records, name).where(~any_null(key))
+    rows = table.where(~any_null(key))
     both = rows.groupBy(*key).agg(F.min(F.when(new, row)).alias("new"), F.min(F.when(~new, row)).alias("old"))
     kept = F.col("new").isNotNull() & F.col("old").isNotNull()
     same = F.col("new.row").eqNullSafe(F.col("old.row"))
@@ -97,5 +102,5 @@ def feed_release_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     release = F.substring_index("path", "/", 1)
     names = lines.where(F.contains("path", F.lit("/"))).select(release.alias("release")).distinct()
     last = [r.release for r in names.orderBy(F.desc("release")).take(2)]
-    records, _ = stage_records(spark, lines.where(F.contains("path", F.lit("/")) & release.isin(last)))
-    return reduce(DataFrame.unionByName, [compare_releases(records, name, last[0] if last else "") for name in TABLE_NAMES])
+    tables = staged_feed(lines.where(F.contains("path", F.lit("/")) & release.isin(last)))
+    return reduce(DataFrame.unionByName, [compare_releases(tables[name], name, last[0] if last else "") for name in TABLE_NAMES])

@@ -18,6 +18,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -206,7 +207,8 @@ def with_order_key(spark: SparkSession, df: DataFrame, files: Sequence[str]) ->
     missing = F.raise_error(F.concat(F.lit("file not in the table listing: "), F.col(ORDER_FILE)))
     if len(paths) > MAX_FILES:
         raise ValueError(f"a table of {len(paths)} files has no order key; merge its files to at most {MAX_FILES}")
-    index = spark.createDataFrame(list(enumerate(paths)), "_file_ordinal long, _file_key string")
+    # Made from Arrow data, the listing has a size that Spark knows, so a small one is broadcast and no row moves to meet it.
+    index = spark.createDataFrame(pa.table({"_file_ordinal": range(len(paths)), "_file_key": paths}))
     keyed = df.withColumn("_file_key", scanned).join(index, "_file_key", "left")
     checked = F.when(F.col("_file_ordinal").isNotNull(), F.col("_file_ordinal")).otherwise(missing)
     return keyed.withColumn("_ord", F.shiftleft(checked.cast("long"), ROW_BITS) + row).drop(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 import os
+import random
 import re
 from collections import Counter, defaultdict
 from decimal import Decimal
@@ -13,7 +14,7 @@ import pytest
 
 from railgrid.functions.numeric import decimal_number, whole_number
 from railgrid.plans import text_loads
-from railgrid.sources import text_lines
+from railgrid.sources import csv_records, text_lines
 from railgrid.sources.feed import FEED, TABLE_NAMES
 from tests.feedkit import rows
 
@@ -84,11 +85,47 @@ def test_release_changes_match_csv(spark, sf0001, published):
         assert tuple(r)[1:] == expected, r.table_name
 
 
+def as_lines(spark, files: dict[str, list[str]]):
+    rows_of = [(path, 10 + i, line) for path, lines in files.items() for i, line in enumerate(lines)]
+    return spark.createDataFrame(rows_of, "path string, line_id long, line string").repartition(5)
+
+
+def test_records_match_csv_whatever_the_quotes(spark, monkeypatch):
+    """Random text of quotes, commas and line breaks, in buckets of four lines."""
+    monkeypatch.setattr(csv_records, "BUCKET_LINES", 4)
+    rng = random.Random(5)
+    texts = {f"f{i}": "".join(rng.choices(['"', ",", "a", 'b "', "\n", " ", '""'], k=rng.randint(1, 60))) for i in range(300)}
+    found = defaultdict(list)
+    for r in sorted(csv_records.read_records(as_lines(spark, {p: t.split("\n") for p, t in texts.items()})).collect(), key=lambda r: r.line_id):
+        found[r.path].append(r.fields)
+    assert found == {p: records for p, t in texts.items() if (records := [r for r in csv.reader(io.StringIO(t, newline="")) if r])}
+
+
+def test_stray_quotes_stay_literal(spark, monkeypatch):
+    monkeypatch.setattr(csv_records, "BUCKET_LINES", 2)
+    stops = ["stop_id,stop_name", '1,Gate 5" north', '2,"6"" pipe"', '3,"two', 'lines", "x"', "", '4,"Quai" 4', "5,", '6,"open']
+    tables = text_loads.staged_feed(as_lines(spark, {"r/stops.txt": stops}))
+    expected = [("1", 'Gate 5" north'), ("2", '6" pipe'), ("3", "two\nlines"), ("4", "Quai 4"), ("5", None), ("6", "open")]
+    assert sorted(rows(tables["stops"].select("stop_id", "stop_name"))) == expected
+
+
+def test_long_lines_are_read(spark):
+    lines = ["a," * 200_000 + '"q', '""' * 200_000 + '",z', 'b"c' * 200_000]
+    assert sorted(len(r.fields) for r in csv_records.read_records(as_lines(spark, {"f": lines})).collect()) == [1, 200_002]
+
+
+def test_csv_scan_names_fields(spark, tmp_path):
+    lines = ["id,name,id", " ", "", "1,a,2,3", ",,", '"4"']
+    as_lines(spark, {"x/any.txt": lines, "x/empty.txt": [""]}).write.parquet(f"{tmp_path}/feed_lines.parquet")
+    named = [(None, None), ("2", "a"), (None, None), (None, None)]
+    expected = [("x/any.txt", n, c, v) for n, (i, name) in enumerate(named, 1) for c, v in (("id", i), ("name", name))]
+    assert sorted(rows(text_loads.csv_scan(spark, str(tmp_path))), key=str) == sorted(expected, key=str)
+
+
 def test_quoted_records_span_lines_and_buckets(spark, monkeypatch):
-    monkeypatch.setattr(text_lines, "BUCKET_LINES", 2)
+    monkeypatch.setattr(csv_records, "BUCKET_LINES", 2)
     text = '"stop_name",stop_id\n\n"a ""b"",\n\n c",1\nd\n e ,2,more\n"x\ny",3\n'
-    lines = spark.createDataFrame([("r/stops.txt", 10 + i, line) for i, line in enumerate(text.split("\n"))], "path string, line_id long, line string")
-    stops = text_lines.typed_table(text_lines.stage_records(spark, lines)[0], "stops")
+    stops = text_loads.staged_feed(as_lines(spark, {"r/stops.txt": text.split("\n")}))["stops"]
     assert sorted(rows(stops.select("stop_name", "stop_id")), key=str) == sorted([('a "b",\n\n c', "1"), ("d", None), (" e ", "2"), ("x\ny", "3")], key=str)
 
 
@@ -100,7 +137,7 @@ def test_files_load_like_lines_even_when_split(spark, tmp_path):
     try:
         lines = text_lines.read_text_lines(spark, str(tmp_path / "feed"))
         assert lines.rdd.getNumPartitions() > 1
-        stops = text_lines.typed_table(text_lines.stage_records(spark, lines)[0], "stops")
+        stops = text_loads.staged_feed(lines)["stops"]
         assert sorted(rows(stops.select("stop_id", "stop_name"))) == sorted((str(i), f"name\n{i}") for i in range(500))
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
