@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 
 from railgrid.functions import service_minutes
 from railgrid.operators.stations import call_station_map
-from railgrid.sources.loaded import loaded
+from railgrid.sources.loaded import Feed, loaded
 
 
 def approx_distinct_trips_per_stop(
-    spark: SparkSession, feed_dir: str, relative_error: float = 0.02
+    spark: SparkSession, feed_dir: Feed, relative_error: float = 0.02
 ) -> DataFrame:
     """Exact calls and estimated distinct trips per stop.
 
@@ -38,7 +38,7 @@ def approx_distinct_trips_per_stop(
     return per_stop.select("stop_id", "exact_calls", F.least("_approx", "exact_calls").cast("bigint").alias("approx_trips"))
 
 
-def approx_departure_quantiles(spark: SparkSession, feed_dir: str) -> DataFrame:
+def approx_departure_quantiles(spark: SparkSession, feed_dir: Feed) -> DataFrame:
     """Median and 90th-percentile departure minute per station.
 
     The value reported for quantile q is the smallest minute whose running
@@ -74,7 +74,7 @@ def approx_departure_quantiles(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def approx_top_headsigns(
-    spark: SparkSession, feed_dir: str, share: float = 0.01, counters: int = 2000
+    spark: SparkSession, feed_dir: Feed, share: float = 0.01, counters: int = 2000
 ) -> DataFrame:
     """Headsigns above ``share`` of all trips with a headsign, with approximate counts.
 

@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 
 from railgrid.functions import clock_hour, service_minutes
 from railgrid.operators.stations import call_station_map
-from railgrid.sources.loaded import loaded
+from railgrid.sources.loaded import Feed, loaded
 
 AMENITY_FLAGS = ("wheelchair_accessible", "bikes_allowed")
 
 
-def trip_features(spark: SparkSession, feed_dir: str) -> DataFrame:
+def trip_features(spark: SparkSession, feed_dir: Feed) -> DataFrame:
     """Per trip: its flags and the features a model can use.
 
     route_id, agency_id and route_type come from routes; calls, origin hour
@@ -79,7 +79,7 @@ def known_examples(features: DataFrame, flag: str) -> DataFrame:
     )
 
 
-def amenity_flag_prediction(spark: SparkSession, feed_dir: str, seed: int = 7) -> DataFrame:
+def amenity_flag_prediction(spark: SparkSession, feed_dir: Feed, seed: int = 7) -> DataFrame:
     """Predicted wheelchair and bicycle flags for trips whose flag is unknown (0 or NULL).
 
     One model per flag is trained on trips with a known flag. Output per
@@ -101,7 +101,7 @@ def amenity_flag_prediction(spark: SparkSession, feed_dir: str, seed: int = 7) -
     return out
 
 
-def station_hour_profiles(spark: SparkSession, feed_dir: str) -> DataFrame:
+def station_hour_profiles(spark: SparkSession, feed_dir: Feed) -> DataFrame:
     """Per station: departures and the share of them in each clock hour 0-23."""
     st = loaded(spark, feed_dir, "stop_times", ["stop_id", "departure_time"])
     per_stop_hour = (
@@ -123,7 +123,7 @@ def station_hour_profiles(spark: SparkSession, feed_dir: str) -> DataFrame:
     )
 
 
-def station_profile_clusters(spark: SparkSession, feed_dir: str, k: int = 4, seed: int = 7) -> DataFrame:
+def station_profile_clusters(spark: SparkSession, feed_dir: Feed, k: int = 4, seed: int = 7) -> DataFrame:
     """Stations grouped by k-means on their hourly departure shares.
 
     Output: station_id, cluster, departures and the station's busiest hour.

@@ -14,10 +14,10 @@ from railgrid.functions import service_minutes
 from railgrid.operators.graph import cut_lineage, bfs_levels, follow_to_root, transitive_closure
 from railgrid.operators.stations import call_station_map
 from railgrid.plans.reports import feed_active_dates
-from railgrid.sources.loaded import loaded
+from railgrid.sources.loaded import Feed, loaded
 
 
-def stop_root_station(spark: SparkSession, feed_dir: str) -> DataFrame:
+def stop_root_station(spark: SparkSession, feed_dir: Feed) -> DataFrame:
     """Every stop's top-level station, following parent_station through any number of levels."""
     stops = loaded(spark, feed_dir, "stops", ["stop_id", "parent_station"]).where(F.col("stop_id").isNotNull())
     ids = stops.select(F.col("stop_id").alias("_known"))
@@ -34,7 +34,7 @@ def stop_root_station(spark: SparkSession, feed_dir: str) -> DataFrame:
     )
 
 
-def _station_calls(spark: SparkSession, feed_dir: str) -> DataFrame:
+def _station_calls(spark: SparkSession, feed_dir: Feed) -> DataFrame:
     """(trip_id, stop_sequence, station_id) for every call that resolves to a station."""
     st = loaded(spark, feed_dir, "stop_times", ["trip_id", "stop_sequence", "stop_id"]).where(
         F.col("trip_id").isNotNull() & F.col("stop_sequence").isNotNull() & F.col("stop_id").isNotNull()
@@ -43,7 +43,7 @@ def _station_calls(spark: SparkSession, feed_dir: str) -> DataFrame:
     return st.join(stations, "stop_id").select("trip_id", "stop_sequence", "station_id")
 
 
-def one_trip_links(spark: SparkSession, feed_dir: str) -> DataFrame:
+def one_trip_links(spark: SparkSession, feed_dir: Feed) -> DataFrame:
     """Distinct (src, dst) station pairs where some trip calls at src before dst, src != dst.
 
     Trips collapse to distinct station patterns first; pairs are then formed
@@ -63,7 +63,7 @@ def one_trip_links(spark: SparkSession, feed_dir: str) -> DataFrame:
     return patterns.select(F.inline(pairs)).where(F.col("src") != F.col("dst")).distinct()
 
 
-def station_reachability(spark: SparkSession, feed_dir: str) -> DataFrame:
+def station_reachability(spark: SparkSession, feed_dir: Feed) -> DataFrame:
     """Per station with calls: stations reachable by one trip, and with any number of changes."""
     links = cut_lineage(one_trip_links(spark, feed_dir))
     closure = transitive_closure(links)
@@ -81,7 +81,7 @@ def station_reachability(spark: SparkSession, feed_dir: str) -> DataFrame:
     )
 
 
-def min_trips_from_station(spark: SparkSession, feed_dir: str, origin: str = "H000") -> DataFrame:
+def min_trips_from_station(spark: SparkSession, feed_dir: Feed, origin: str = "H000") -> DataFrame:
     """Fewest trips needed from ``origin`` to each station it can reach, ignoring times."""
     levels = bfs_levels(one_trip_links(spark, feed_dir), origin)
     return levels.select(F.col("node").alias("station_id"), F.col("level").cast("int").alias("trips_needed"))
@@ -94,7 +94,7 @@ def _minutes_text(m):
 
 def earliest_arrival(
     spark: SparkSession,
-    feed_dir: str,
+    feed_dir: Feed,
     origin: str = "H000",
     date: str = "20260316",
     depart_after: str = "08:00:00",

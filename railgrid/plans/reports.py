@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from railgrid.functions import clock_hour, contains_any_ascii_ci, percent_half_up
 from railgrid.operators.calendar import active_dates, service_date_counts
-from railgrid.sources.loaded import blank_to_null, first_values, key_values, loaded, read_raw
+from railgrid.sources.loaded import Feed, blank_to_null, first_values, key_values, loaded, read_raw
 
 CENTRAL_STATION_NAMES = ("Brussels-Central", "Bruxelles-Central", "Brussel-Centraal")
 
@@ -40,7 +40,7 @@ def sort_small(df: DataFrame, *order) -> DataFrame:
     return df.coalesce(1).sortWithinPartitions(*order)
 
 
-def peak_hour(spark: SparkSession, feed_dir: str) -> DataFrame:
+def peak_hour(spark: SparkSession, feed_dir: Feed) -> DataFrame:
     """Departures per clock hour over the whole network.
 
     Every loaded stop_times row with a departure time counts once, last calls
@@ -58,7 +58,7 @@ def peak_hour(spark: SparkSession, feed_dir: str) -> DataFrame:
     return sort_small(per_hour, F.desc("departure_count"), F.asc("hour_of_day"))
 
 
-def stop_call_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
+def stop_call_counts(spark: SparkSession, feed_dir: Feed) -> DataFrame:
     """``(stop_id, calls)``: loaded stop_times rows per stop, all calls counted."""
     st = loaded(spark, feed_dir, "stop_times", ["stop_id"])
     return st.where(F.col("stop_id").isNotNull()).groupBy("stop_id").agg(F.count(F.lit(1)).alias("calls"))
@@ -66,7 +66,7 @@ def stop_call_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def platform_bottlenecks(
     spark: SparkSession,
-    feed_dir: str,
+    feed_dir: Feed,
     names: Sequence[str] = CENTRAL_STATION_NAMES,
     k: int = 3,
 ) -> DataFrame:
@@ -94,7 +94,7 @@ def platform_bottlenecks(
 
 
 def morning_destinations(
-    spark: SparkSession, feed_dir: str, before: str = "12:00:00", k: int = 3
+    spark: SparkSession, feed_dir: Feed, before: str = "12:00:00", k: int = 3
 ) -> DataFrame:
     """The ``k`` commonest headsigns of trips whose origin call departs before ``before``.
 
@@ -143,7 +143,7 @@ def _class_shares(classified: DataFrame) -> DataFrame:
 
 def service_frequency(
     spark: SparkSession,
-    feed_dir: str,
+    feed_dir: Feed,
     high_above: int = 5,
     medium: tuple[int, int] = (2, 4),
 ) -> DataFrame:
@@ -170,13 +170,13 @@ def service_frequency(
     return _class_shares(classified)
 
 
-def service_frequency_wide_bands(spark: SparkSession, feed_dir: str) -> DataFrame:
+def service_frequency_wide_bands(spark: SparkSession, feed_dir: Feed) -> DataFrame:
     """Service frequency with the wider bands: over 50 trips high, 10 to 50 medium."""
     return service_frequency(spark, feed_dir, high_above=50, medium=(10, 50))
 
 
 def _route_amenities(
-    spark: SparkSession, feed_dir: str, exclude: Sequence[str], explicit_only: bool
+    spark: SparkSession, feed_dir: Feed, exclude: Sequence[str], explicit_only: bool
 ) -> DataFrame:
     """Per non-excluded route with trips: total trips and amenity tallies.
 
@@ -224,7 +224,7 @@ def _route_amenities(
 
 def accessibility_audit(
     spark: SparkSession,
-    feed_dir: str,
+    feed_dir: Feed,
     exclude: Sequence[str] = ("bus",),
     trips_above: int = 5,
     k: int = 15,
@@ -254,7 +254,7 @@ def accessibility_audit(
 
 def lowest_amenity_routes(
     spark: SparkSession,
-    feed_dir: str,
+    feed_dir: Feed,
     exclude: Sequence[str] = ("bus",),
     trips_above: int = 5,
     k: int = 15,
@@ -280,7 +280,7 @@ def lowest_amenity_routes(
     return out.orderBy(F.asc("either_amenity_pct"), F.asc("route_id")).limit(k)
 
 
-def feed_active_dates(spark: SparkSession, feed_dir: str) -> DataFrame:
+def feed_active_dates(spark: SparkSession, feed_dir: Feed) -> DataFrame:
     """Active dates of every service in the feed (see :mod:`railgrid.operators.calendar`)."""
     calendar = loaded(
         spark,
@@ -293,7 +293,7 @@ def feed_active_dates(spark: SparkSession, feed_dir: str) -> DataFrame:
     return active_dates(calendar, calendar_dates)
 
 
-def weekly_frequency(spark: SparkSession, feed_dir: str) -> DataFrame:
+def weekly_frequency(spark: SparkSession, feed_dir: Feed) -> DataFrame:
     """Services classed by the days per week they actually run.
 
     days_per_week is active dates divided by the Monday-to-Sunday weeks that
@@ -322,7 +322,7 @@ def weekly_frequency(spark: SparkSession, feed_dir: str) -> DataFrame:
     return _class_shares(classified)
 
 
-def platform_bottlenecks_all_stations(spark: SparkSession, feed_dir: str, k: int = 3) -> DataFrame:
+def platform_bottlenecks_all_stations(spark: SparkSession, feed_dir: Feed, k: int = 3) -> DataFrame:
     """Every parent station's ``k`` busiest platform codes by calls.
 
     Calls are counted per stop first; only those per-stop counts are joined
@@ -354,7 +354,7 @@ def platform_bottlenecks_all_stations(spark: SparkSession, feed_dir: str, k: int
     )
 
 
-def peak_hour_by_operating_days(spark: SparkSession, feed_dir: str) -> DataFrame:
+def peak_hour_by_operating_days(spark: SparkSession, feed_dir: Feed) -> DataFrame:
     """Departures per clock hour, each weighted by its service's number of active dates.
 
     Calls are counted per (trip, hour) before the join with trips, and per

@@ -12,21 +12,21 @@ from pyspark.sql import functions as F
 
 from railgrid.functions import clock_hour, percent_half_up, service_minutes
 from railgrid.operators.stations import call_station_map, platform_station_map
-from railgrid.sources.loaded import loaded
+from railgrid.sources.loaded import Feed, loaded
 
 STOP_COLUMNS = ["stop_id", "stop_name", "parent_station", "platform_code", "location_type"]
 
 
-def _stops(spark: SparkSession, feed_dir: str) -> DataFrame:
+def _stops(spark: SparkSession, feed_dir: Feed) -> DataFrame:
     return loaded(spark, feed_dir, "stops", STOP_COLUMNS)
 
 
-def station_platform_map(spark: SparkSession, feed_dir: str) -> DataFrame:
+def station_platform_map(spark: SparkSession, feed_dir: Feed) -> DataFrame:
     """Each platform with its parent station, one level, as the platform report resolves it."""
     return platform_station_map(_stops(spark, feed_dir))
 
 
-def departures_by_station_hour(spark: SparkSession, feed_dir: str) -> DataFrame:
+def departures_by_station_hour(spark: SparkSession, feed_dir: Feed) -> DataFrame:
     """Departures per station and clock hour, platforms rolled up to their station."""
     st = loaded(spark, feed_dir, "stop_times", ["stop_id", "departure_time"])
     per_stop_hour = (
@@ -41,7 +41,7 @@ def departures_by_station_hour(spark: SparkSession, feed_dir: str) -> DataFrame:
     )
 
 
-def busiest_stations(spark: SparkSession, feed_dir: str, k: int = 10) -> DataFrame:
+def busiest_stations(spark: SparkSession, feed_dir: Feed, k: int = 10) -> DataFrame:
     """The ``k`` stations with most calls, with their distinct trips."""
     stops = _stops(spark, feed_dir)
     st = loaded(spark, feed_dir, "stop_times", ["stop_id", "trip_id"])
@@ -69,7 +69,7 @@ def busiest_stations(spark: SparkSession, feed_dir: str, k: int = 10) -> DataFra
     )
 
 
-def platform_share_by_station(spark: SparkSession, feed_dir: str) -> DataFrame:
+def platform_share_by_station(spark: SparkSession, feed_dir: Feed) -> DataFrame:
     """Each coded platform's share of its station's calls."""
     st = loaded(spark, feed_dir, "stop_times", ["stop_id"])
     per_stop = st.where(F.col("stop_id").isNotNull()).groupBy("stop_id").agg(F.count(F.lit(1)).alias("_n"))
@@ -91,7 +91,7 @@ def platform_share_by_station(spark: SparkSession, feed_dir: str) -> DataFrame:
     ).select("*", percent_half_up("call_count", "station_calls").alias("share_pct"))
 
 
-def stops_without_calls(spark: SparkSession, feed_dir: str) -> DataFrame:
+def stops_without_calls(spark: SparkSession, feed_dir: Feed) -> DataFrame:
     """Platforms and stand-alone stops (location_type 0 or NULL) that no trip calls at."""
     stops = _stops(spark, feed_dir).where(
         F.col("location_type").isNull() | (F.col("location_type") == 0)
@@ -105,7 +105,7 @@ def stops_without_calls(spark: SparkSession, feed_dir: str) -> DataFrame:
     return stops.join(called, "stop_id", "left_anti").select("stop_id", "stop_name", "parent_station")
 
 
-def transfer_rules_by_station(spark: SparkSession, feed_dir: str) -> DataFrame:
+def transfer_rules_by_station(spark: SparkSession, feed_dir: Feed) -> DataFrame:
     """Interchange rules per station of the from-stop and transfer type."""
     per_stop = loaded(spark, feed_dir, "transfers").groupBy(F.col("from_stop_id").alias("stop_id"), "transfer_type").agg(
         F.count(F.lit(1)).alias("_rules"),
@@ -121,7 +121,7 @@ def transfer_rules_by_station(spark: SparkSession, feed_dir: str) -> DataFrame:
     )
 
 
-def stop_headways(spark: SparkSession, feed_dir: str) -> DataFrame:
+def stop_headways(spark: SparkSession, feed_dir: Feed) -> DataFrame:
     """Per stop, gaps between consecutive scheduled departures over all trips.
 
     Departure minutes live in 0..2879, so calls are first counted per
@@ -160,7 +160,7 @@ def stop_headways(spark: SparkSession, feed_dir: str) -> DataFrame:
     )
 
 
-def stop_dwell_times(spark: SparkSession, feed_dir: str) -> DataFrame:
+def stop_dwell_times(spark: SparkSession, feed_dir: Feed) -> DataFrame:
     """Per stop: how long trains wait, from calls with a valid arrival and departure.
 
     dwell = departure minutes minus arrival minutes of one call. Calls with

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railgrid.plans.ingest import append_table, check_not_null
+from railgrid.plans.ingest import append_tables, check_not_null
 from railgrid.sources.csv_records import file_headers, named_values, read_records
 from railgrid.sources.feed import TABLE_NAMES, spec
 from railgrid.sources.loaded import ORDER, ORDER_FILE, any_null
@@ -48,14 +48,11 @@ def load_text_feed(spark: SparkSession, lines: DataFrame, store_dir: str | None
     check_not_null({name: tables[name] for name in present})
     bad = {r.table_name: r.n for r in conversion_counts(tables).groupBy("table_name").agg(F.sum("bad_values").alias("n")).collect()}
     store = FeedStore(spark, store_dir or new_store(spark, "store"))
-    load_id, log = load_id or uuid.uuid4().hex, store.committed_all()
+    counts = append_tables(store, load_id or uuid.uuid4().hex, {name: tables[name].drop(BAD) for name in TABLE_NAMES if name in present})
     report = []
     for name in TABLE_NAMES:
-        if name in present:
-            read, inserted = append_table(store, name, load_id, log, tables[name].drop(BAD))
-            report.append((name, read, inserted, read - inserted, bad.get(name, 0), "loaded"))
-        else:
-            report.append((name, 0, 0, 0, 0, "missing"))
+        read, inserted = counts.get(name, (0, 0))
+        report.append((name, read, inserted, read - inserted, bad.get(name, 0), "loaded" if name in present else "missing"))
     return spark.createDataFrame(
         report, "table_name string, rows_read long, rows_inserted long, rows_skipped long, bad_values long, status string"
     )

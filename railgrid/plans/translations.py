@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railgrid.functions import percent_half_up
-from railgrid.sources.loaded import loaded
+from railgrid.sources.loaded import Feed, loaded
 
 
-def _stop_name_translations(spark: SparkSession, feed_dir: str) -> DataFrame:
+def _stop_name_translations(spark: SparkSession, feed_dir: Feed) -> DataFrame:
     tr = loaded(spark, feed_dir, "translations")
     return tr.where(
         (F.col("table_name") == "stops") & (F.col("field_name") == "stop_name") & F.col("field_value").isNotNull()
@@ -28,7 +28,7 @@ def _applicable(stops: DataFrame, tr: DataFrame) -> DataFrame:
     return stops.join(tr, cond)
 
 
-def stop_name_translations(spark: SparkSession, feed_dir: str) -> DataFrame:
+def stop_name_translations(spark: SparkSession, feed_dir: Feed) -> DataFrame:
     """Each stop's name in every language offered for it."""
     stops = loaded(spark, feed_dir, "stops", ["stop_id", "stop_name"]).where(
         F.col("stop_id").isNotNull() & F.col("stop_name").isNotNull()
@@ -42,7 +42,7 @@ def stop_name_translations(spark: SparkSession, feed_dir: str) -> DataFrame:
     )
 
 
-def translation_coverage(spark: SparkSession, feed_dir: str) -> DataFrame:
+def translation_coverage(spark: SparkSession, feed_dir: Feed) -> DataFrame:
     """Per language, the share of stations whose name has an applicable translation."""
     stations = loaded(spark, feed_dir, "stops", ["stop_id", "stop_name", "location_type"]).where(
         (F.col("location_type") == 1) & F.col("stop_name").isNotNull()

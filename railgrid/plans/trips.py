@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from railgrid.functions import percent_half_up, service_minutes, strip_spaces
 from railgrid.operators.sequence import with_previous
 from railgrid.plans.reports import feed_active_dates
-from railgrid.sources.loaded import loaded
+from railgrid.sources.loaded import Feed, loaded
 
 
-def _calls(spark: SparkSession, feed_dir: str, columns: list[str]) -> DataFrame:
+def _calls(spark: SparkSession, feed_dir: Feed, columns: list[str]) -> DataFrame:
     return loaded(spark, feed_dir, "stop_times", columns).where(F.col("trip_id").isNotNull())
 
 
-def first_call_per_trip(spark: SparkSession, feed_dir: str) -> DataFrame:
+def first_call_per_trip(spark: SparkSession, feed_dir: Feed) -> DataFrame:
     """Each trip's lowest-sequence call, whatever its times, and its number of calls."""
     st = _calls(spark, feed_dir, ["trip_id", "stop_sequence", "stop_id", "departure_time", "arrival_time"])
     origin = F.when(
@@ -38,7 +38,7 @@ def first_call_per_trip(spark: SparkSession, feed_dir: str) -> DataFrame:
     )
 
 
-def _trip_ends(spark: SparkSession, feed_dir: str) -> DataFrame:
+def _trip_ends(spark: SparkSession, feed_dir: Feed) -> DataFrame:
     """Per trip: calls, first/last sequence, origin departure and final arrival text."""
     st = _calls(spark, feed_dir, ["trip_id", "stop_sequence", "departure_time", "arrival_time"])
     has_seq = F.col("stop_sequence").isNotNull()
@@ -59,7 +59,7 @@ def _trip_ends(spark: SparkSession, feed_dir: str) -> DataFrame:
     )
 
 
-def trip_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
+def trip_summary(spark: SparkSession, feed_dir: Feed) -> DataFrame:
     """One line per trip: calls, sequence range, origin departure, final arrival, duration."""
     ends = _trip_ends(spark, feed_dir)
     return ends.select(
@@ -70,7 +70,7 @@ def trip_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
     )
 
 
-def time_order_violations(spark: SparkSession, feed_dir: str, bucket_width: int = 4096) -> DataFrame:
+def time_order_violations(spark: SparkSession, feed_dir: Feed, bucket_width: int = 4096) -> DataFrame:
     """Calls that depart earlier than the trip's previous validly timed call.
 
     The previous timed call comes from :func:`railgrid.operators.sequence.with_previous`,
@@ -92,7 +92,7 @@ def time_order_violations(spark: SparkSession, feed_dir: str, bucket_width: int
     )
 
 
-def route_trip_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
+def route_trip_counts(spark: SparkSession, feed_dir: Feed) -> DataFrame:
     """Per route: trips, trips with calls, calls and distinct stops served."""
     routes = loaded(spark, feed_dir, "routes", ["route_id", "route_short_name"])
     trips = loaded(spark, feed_dir, "trips", ["trip_id", "route_id"]).where(F.col("route_id").isNotNull())
@@ -123,7 +123,7 @@ def route_trip_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
     )
 
 
-def agency_route_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
+def agency_route_summary(spark: SparkSession, feed_dir: Feed) -> DataFrame:
     """Per operator named by routes (NULL included) and per operator without routes: routes and trips."""
     agency = loaded(spark, feed_dir, "agency", ["agency_id", "agency_name"]).where(F.col("agency_id").isNotNull())
     routes = loaded(spark, feed_dir, "routes", ["route_id", "agency_id"])
@@ -149,7 +149,7 @@ def agency_route_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
     )
 
 
-def trip_call_coverage(spark: SparkSession, feed_dir: str) -> DataFrame:
+def trip_call_coverage(spark: SparkSession, feed_dir: Feed) -> DataFrame:
     """Trips without calls, and call groups whose trip is not in trips."""
     trips = loaded(spark, feed_dir, "trips", ["trip_id"]).where(F.col("trip_id").isNotNull())
     per_trip = _calls(spark, feed_dir, ["trip_id"]).groupBy("trip_id").agg(F.count(F.lit(1)).alias("calls"))
@@ -162,7 +162,7 @@ def trip_call_coverage(spark: SparkSession, feed_dir: str) -> DataFrame:
     return without_calls.unionByName(unknown)
 
 
-def headsign_variants(spark: SparkSession, feed_dir: str) -> DataFrame:
+def headsign_variants(spark: SparkSession, feed_dir: Feed) -> DataFrame:
     """Headsigns that differ only in case or surrounding spaces."""
     trips = loaded(spark, feed_dir, "trips", ["trip_headsign"]).where(F.col("trip_headsign").isNotNull())
     per_spelling = trips.groupBy(
@@ -175,7 +175,7 @@ def headsign_variants(spark: SparkSession, feed_dir: str) -> DataFrame:
     )
 
 
-def block_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
+def block_summary(spark: SparkSession, feed_dir: Feed) -> DataFrame:
     """Per vehicle block: trips chained, first departure and last arrival minute."""
     trips = loaded(spark, feed_dir, "trips", ["trip_id", "block_id"]).where(F.col("block_id").isNotNull())
     ends = _trip_ends(spark, feed_dir).select(
@@ -192,7 +192,7 @@ def block_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
     )
 
 
-def accessibility_by_agency(spark: SparkSession, feed_dir: str) -> DataFrame:
+def accessibility_by_agency(spark: SparkSession, feed_dir: Feed) -> DataFrame:
     """Per operator, the share of trips that explicitly allow wheelchairs, bicycles or either."""
     trips = loaded(spark, feed_dir, "trips", ["route_id", "wheelchair_accessible", "bikes_allowed"])
     w = F.col("wheelchair_accessible") == 1
@@ -229,7 +229,7 @@ def accessibility_by_agency(spark: SparkSession, feed_dir: str) -> DataFrame:
     )
 
 
-def transfer_consistency(spark: SparkSession, feed_dir: str) -> DataFrame:
+def transfer_consistency(spark: SparkSession, feed_dir: Feed) -> DataFrame:
     """Trip-level transfer rules whose trips do not call at the named stops."""
     tr = loaded(spark, feed_dir, "transfers", ["from_stop_id", "to_stop_id", "from_trip_id", "to_trip_id"]).where(
         F.col("from_trip_id").isNotNull() & F.col("to_trip_id").isNotNull()
@@ -257,7 +257,7 @@ def transfer_consistency(spark: SparkSession, feed_dir: str) -> DataFrame:
     return out.where(~F.col("from_ok") | ~F.col("to_ok"))
 
 
-def route_stop_patterns(spark: SparkSession, feed_dir: str) -> DataFrame:
+def route_stop_patterns(spark: SparkSession, feed_dir: Feed) -> DataFrame:
     """Distinct ordered stop sequences run on each route, with the trips using each.
 
     A trip's pattern is the list of its stop_ids ordered by stop_sequence
@@ -279,7 +279,7 @@ def route_stop_patterns(spark: SparkSession, feed_dir: str) -> DataFrame:
     )
 
 
-def route_service_span(spark: SparkSession, feed_dir: str) -> DataFrame:
+def route_service_span(spark: SparkSession, feed_dir: Feed) -> DataFrame:
     """Per route: trips with valid times, first departure, last arrival and the span between.
 
     Times are minutes after the service day's start, from each trip's origin
@@ -312,7 +312,7 @@ def route_service_span(spark: SparkSession, feed_dir: str) -> DataFrame:
     )
 
 
-def route_service_span_by_date(spark: SparkSession, feed_dir: str) -> DataFrame:
+def route_service_span_by_date(spark: SparkSession, feed_dir: Feed) -> DataFrame:
     """Per route and service date: trips run, first departure and last arrival in service minutes.
 
     Trips are summed per route and service before they meet the service's

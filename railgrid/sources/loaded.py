@@ -22,7 +22,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railgrid.functions.numeric import decimal_number, whole_number
 from railgrid.sources.feed import TRANSLATION_NULLABLE, TableSpec, spec
+from railgrid.sources.store import FeedStore, path_exists
+
+#: Where queries read a feed from: a folder of raw tables, a store folder, or a store's snapshot.
+Feed = str | FeedStore
 
 ORDER_FILE = "_src_file"
 ORDER_ROW = "_src_row"
@@ -34,13 +39,22 @@ def table_path(feed_dir: str, name: str) -> str:
     return f"{feed_dir.rstrip('/')}/{name}.parquet"
 
 
+def stored_feed(spark: SparkSession, feed: Feed) -> FeedStore | None:
+    """The store that ``feed`` is or names; None for a folder of raw tables."""
+    if isinstance(feed, FeedStore):
+        return feed
+    store = FeedStore(spark, feed)
+    return store if path_exists(spark, store.commit_path) else None
+
+
 def align(df: DataFrame, table: TableSpec, columns: Iterable[str] | None = None) -> DataFrame:
     """Select the declared columns by name, in declared order, with declared types.
 
-    A column the data lacks is NULL. A column of another type is converted with
-    ``try_cast`` so that a value which does not fit becomes NULL instead of
-    failing the job.
+    A column the data lacks is NULL. A column of another type is converted, text
+    as in text feeds (``1.0`` is the whole number 1); a value that does not fit
+    becomes NULL instead of failing the job.
     """
+    from_text = {"bigint": whole_number, "double": decimal_number}
     wanted = list(columns) if columns is not None else table.column_names
     present = {f.name: f.dataType for f in df.schema.fields}
     out = []
@@ -50,6 +64,8 @@ def align(df: DataFrame, table: TableSpec, columns: Iterable[str] | None = None)
             out.append(F.lit(None).cast(target).alias(name))
         elif present[name] == target:
             out.append(F.col(name))
+        elif present[name].typeName() == "string":
+            out.append(from_text[target.simpleString()](name).alias(name))
         else:
             out.append(F.col(name).try_cast(target).alias(name))
     extra = [c for c in ORDER if c in present and c not in wanted]
@@ -58,7 +74,7 @@ def align(df: DataFrame, table: TableSpec, columns: Iterable[str] | None = None)
 
 def read_raw(
     spark: SparkSession,
-    feed_dir: str,
+    feed_dir: Feed,
     name: str,
     columns: Sequence[str] | None = None,
     with_order: bool = False,
@@ -69,6 +85,9 @@ def read_raw(
     and the row position within that file.
     """
     table = spec(name)
+    store = stored_feed(spark, feed_dir)
+    if store:
+        return store.read(name, order=ORDER if with_order else ()).select(*(columns or table.column_names), *(ORDER if with_order else ()))
     df = spark.read.parquet(table_path(feed_dir, name))
     if with_order:
         df = df.select(
@@ -145,8 +164,10 @@ def translation_key_exprs() -> list[Column]:
     return [F.col("table_name"), F.col("field_name"), F.col("field_value"), F.col("language"), rest]
 
 
-def dedupe_translations(df: DataFrame, keep_order: bool = False) -> DataFrame:
-    """First row per translations identity (see :func:`translation_key_exprs`)."""
+def dedupe_translations(df: DataFrame, keep_order: bool = False, null_keys: str = "distinct") -> DataFrame:
+    """First row per translations identity (see :func:`translation_key_exprs`), or per key with NULL parts equal."""
+    if null_keys == "equal":
+        return first_per_key(df, spec("translations").key, keep_order=keep_order, null_keys=null_keys)
     return first_per_key(
         df,
         key=("table_name", "field_name", "language"),
@@ -160,20 +181,26 @@ def loaded_from_raw(df: DataFrame, name: str, keep_order: bool = False, null_key
     table = spec(name)
     df = blank_to_null(df)
     if name == "translations":
-        return dedupe_translations(df, keep_order=keep_order)
+        return dedupe_translations(df, keep_order, null_keys)
     return first_per_key(df, table.key, keep_order=keep_order, null_keys=null_keys)
 
 
 def loaded(
     spark: SparkSession,
-    feed_dir: str,
+    feed_dir: Feed,
     name: str,
     columns: Sequence[str] | None = None,
     keep_order: bool = False,
 ) -> DataFrame:
-    """A feed table in loaded form, reading only ``columns`` plus what the key needs."""
+    """A feed table in loaded form, reading only ``columns`` plus what the key needs.
+
+    A stored table is in that form already and is read as it is.
+    """
     table = spec(name)
     need = list(table.column_names if columns is None else columns)
+    store = stored_feed(spark, feed_dir)
+    if store:
+        return read_raw(spark, store, name, need, with_order=keep_order)
     key_cols = list(table.column_names) if name == "translations" else list(table.key)
     read_cols = [c for c in table.column_names if c in need or c in key_cols]
     raw = read_raw(spark, feed_dir, name, read_cols, with_order=True)
@@ -218,7 +245,7 @@ def with_order_key(spark: SparkSession, df: DataFrame, files: Sequence[str]) ->
 
 def first_values(
     spark: SparkSession,
-    feed_dir: str,
+    feed_dir: Feed,
     name: str,
     values: dict[str, Column],
     columns: Sequence[str],
@@ -232,6 +259,9 @@ def first_values(
     NULL key part each form their own group, as in the loaded form.
     """
     table = spec(name)
+    store = stored_feed(spark, feed_dir)
+    if store:
+        return store.read(name).select(*table.key, *(expr.alias(alias) for alias, expr in values.items()))
     path = table_path(feed_dir, name)
     read_cols = [c for c in table.column_names if c in columns or c in table.key]
     scan = spark.read.parquet(path)
@@ -245,7 +275,7 @@ def first_values(
     ).drop("_solo")
 
 
-def key_values(spark: SparkSession, feed_dir: str, name: str, column: str) -> DataFrame:
+def key_values(spark: SparkSession, feed_dir: Feed, name: str, column: str) -> DataFrame:
     """Distinct non-NULL values of a single-column key, as the loaded form holds them.
 
     Keeping the first row per key never removes a key, so the distinct values
@@ -256,7 +286,7 @@ def key_values(spark: SparkSession, feed_dir: str, name: str, column: str) -> Da
 
 
 def raw_blank_null(
-    spark: SparkSession, feed_dir: str, name: str, columns: Sequence[str] | None = None, with_order: bool = False
+    spark: SparkSession, feed_dir: Feed, name: str, columns: Sequence[str] | None = None, with_order: bool = False
 ) -> DataFrame:
     """A raw table with ``''`` read as NULL but repeated keys left in place."""
     return blank_to_null(read_raw(spark, feed_dir, name, columns, with_order=with_order))

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -75,9 +76,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 class FeedStore:
     """The stored feed tables under one folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, log: dict | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.log = log
+
+    def snapshot(self) -> FeedStore:
+        """The store as it is now: later commits stay out of sight, so all tables read from it belong together."""
+        return FeedStore(self.spark, self.root, self.committed_all())
 
     @property
     def commit_path(self) -> str:
@@ -96,6 +102,8 @@ class FeedStore:
 
         The commit log holds one small row per (table, load); it is read whole.
         """
+        if self.log is not None:
+            return self.log
         out: dict[str, list[tuple[str, str, int, int, str]]] = {}
         for r in self.commits().collect():
             out.setdefault(r["table_name"], []).append(
@@ -140,15 +148,19 @@ class FeedStore:
     def attempt_rows(self, name: str, load_id: str, attempt: str) -> int:
         return self.spark.read.parquet(self.attempt_path(name, load_id, attempt)).count()
 
-    def read(self, name: str, log=None, schema: T.StructType | str | None = None) -> DataFrame:
-        """The committed rows of a stored table (declared columns for feed tables)."""
+    def read(self, name: str, log=None, schema: T.StructType | str | None = None, order: Sequence[str] = ()) -> DataFrame:
+        """The committed rows of a stored table (declared columns for feed tables).
+
+        ``order`` may name two more columns for each row's file and place in it.
+        """
         entries = (log if log is not None else self.committed_all()).get(name, [])
         paths = [self.attempt_path(name, load_id, attempt) for load_id, attempt, *_ in entries]
         if name in FEED:
             table = spec(name)
             if not paths:
-                return self.spark.createDataFrame([], table.raw_schema)
-            return self.spark.read.schema(table.raw_schema).parquet(*paths).select(*table.column_names)
+                return self.spark.createDataFrame([], table.raw_schema).select("*", *(F.lit(None).alias(c) for c in order))
+            place = [F.col(f"_metadata.{c}").alias(a) for c, a in zip(("file_path", "row_index"), order, strict=False)]
+            return self.spark.read.schema(table.raw_schema).parquet(*paths).select(*table.column_names, *place)
         if not paths:
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
