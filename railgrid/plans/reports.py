@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railgrid.functions import clock_hour, contains_any_ascii_ci, percent_half_up
-from railgrid.operators.calendar import active_dates, service_date_counts
+from railgrid.operators.calendar import active_dates, service_activity
 from railgrid.sources.loaded import Feed, blank_to_null, first_values, key_values, loaded, read_raw
 
 CENTRAL_STATION_NAMES = ("Brussels-Central", "Bruxelles-Central", "Brussel-Centraal")
@@ -280,17 +280,18 @@ def lowest_amenity_routes(
     return out.orderBy(F.asc("either_amenity_pct"), F.asc("route_id")).limit(k)
 
 
+def feed_calendar(spark: SparkSession, feed_dir: Feed) -> tuple[DataFrame, DataFrame]:
+    """The calendar and calendar_dates tables with the columns that say when services run."""
+    weekdays = ["monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday"]
+    return (
+        loaded(spark, feed_dir, "calendar", ["service_id", *weekdays, "start_date", "end_date"]),
+        loaded(spark, feed_dir, "calendar_dates", ["service_id", "date", "exception_type"]),
+    )
+
+
 def feed_active_dates(spark: SparkSession, feed_dir: Feed) -> DataFrame:
     """Active dates of every service in the feed (see :mod:`railgrid.operators.calendar`)."""
-    calendar = loaded(
-        spark,
-        feed_dir,
-        "calendar",
-        ["service_id", "monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday",
-         "start_date", "end_date"],
-    )
-    calendar_dates = loaded(spark, feed_dir, "calendar_dates", ["service_id", "date", "exception_type"])
-    return active_dates(calendar, calendar_dates)
+    return active_dates(*feed_calendar(spark, feed_dir))
 
 
 def weekly_frequency(spark: SparkSession, feed_dir: Feed) -> DataFrame:
@@ -300,20 +301,14 @@ def weekly_frequency(spark: SparkSession, feed_dir: Feed) -> DataFrame:
     hold any of them, rounded down: 5 or more is high, 2 to 4 medium, else
     low. The population is every service named in calendar or calendar_dates.
     """
-    active = feed_active_dates(spark, feed_dir)
-    per_week = active.groupBy("service_id", F.date_trunc("week", "service_date").alias("_week")).agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    per_service = per_week.groupBy("service_id").agg(
-        F.sum("_n").alias("_dates"), F.count(F.lit(1)).alias("_weeks")
-    )
+    per_service = service_activity(*feed_calendar(spark, feed_dir))
     population = (
         key_values(spark, feed_dir, "calendar", "service_id")
         .unionByName(blank_to_null(read_raw(spark, feed_dir, "calendar_dates", ["service_id"])))
         .where(F.col("service_id").isNotNull())
         .distinct()
     )
-    days = F.coalesce(F.call_function("div", F.col("_dates"), F.col("_weeks")), F.lit(0))
+    days = F.coalesce(F.call_function("div", F.col("active_dates"), F.col("active_weeks")), F.lit(0))
     classified = population.join(per_service, "service_id", "left").select(
         F.when(days >= 5, F.lit(HIGH)).when(days.between(2, 4), F.lit(MEDIUM)).otherwise(F.lit(LOW)).alias(
             "frequency_category"
@@ -370,7 +365,7 @@ def peak_hour_by_operating_days(spark: SparkSession, feed_dir: Feed) -> DataFram
         .agg(F.count(F.lit(1)).alias("_calls"))
     )
     trips = loaded(spark, feed_dir, "trips", ["trip_id", "service_id"]).where(F.col("trip_id").isNotNull())
-    dates = service_date_counts(feed_active_dates(spark, feed_dir))
+    dates = service_activity(*feed_calendar(spark, feed_dir))
     per_service_hour = per_trip_hour.join(trips, "trip_id").groupBy("service_id", "hour_of_day").agg(F.sum("_calls").alias("_calls"))
     weighted = (
         per_service_hour.join(dates, "service_id", "left")
