@@ -7,7 +7,7 @@ patterns, so a pattern run by thousands of trips contributes its links once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railgrid.functions import service_minutes
@@ -92,6 +92,38 @@ def _minutes_text(m):
     return F.format_string("%02d:%02d:00", F.floor(m / 60).cast("int"), (m % 60).cast("int"))
 
 
+def _dated_calls(spark: SparkSession, feed_dir: Feed, date: str, stations: DataFrame) -> DataFrame:
+    """(trip_id, run, stop_sequence, station_id, dep, arr) of all trips that run on ``date``, in its minutes.
+
+    A ``run`` is a trip on one service day. Trips of the day before are still
+    under way after midnight, with 1,440 minutes less.
+    """
+    day = F.try_to_date(F.lit(date), "yyyyMMdd")
+    active = feed_active_dates(spark, feed_dir).where(F.col("service_date").between(F.date_sub(day, 1), day))
+    runs = active.select("service_id", (F.datediff("service_date", day) * 1440).alias("shift"))
+    trips = loaded(spark, feed_dir, "trips", ["trip_id", "service_id"]).join(runs, "service_id").select("trip_id", "shift")
+    columns = ["trip_id", "stop_sequence", "stop_id", "arrival_time", "departure_time", "pickup_type", "drop_off_type"]
+    calls = loaded(spark, feed_dir, "stop_times", columns).where("stop_sequence IS NOT NULL")
+    arrives = service_minutes(F.coalesce("arrival_time", "departure_time"))
+    return calls.join(trips, "trip_id").join(stations, "stop_id").select(
+        "trip_id",
+        F.struct("trip_id", "shift").alias("run"),
+        "stop_sequence",
+        "station_id",
+        F.when(~F.col("pickup_type").eqNullSafe(1), service_minutes("departure_time") + F.col("shift")).alias("dep"),
+        F.when(~F.col("drop_off_type").eqNullSafe(1), arrives + F.col("shift")).alias("arr"),
+    )
+
+
+def _station_rules(spark: SparkSession, feed_dir: Feed, stations: DataFrame) -> DataFrame:
+    """Transfer rules between stations: (station_id, to_id, from_trip_id, to_trip_id, kind, minutes)."""
+    columns = ["from_stop_id", "to_stop_id", "from_trip_id", "to_trip_id", "transfer_type", "min_transfer_time"]
+    to = stations.select(F.col("stop_id").alias("to_stop_id"), F.col("station_id").alias("to_id"))
+    rules = loaded(spark, feed_dir, "transfers", columns).join(stations, F.col("from_stop_id") == F.col("stop_id")).join(to, "to_stop_id")
+    minutes = F.ceil(F.col("min_transfer_time") / 60).cast("bigint")
+    return rules.select("station_id", "to_id", "from_trip_id", "to_trip_id", F.coalesce("transfer_type", F.lit(0)).alias("kind"), minutes.alias("minutes"))
+
+
 def earliest_arrival(
     spark: SparkSession,
     feed_dir: Feed,
@@ -101,96 +133,82 @@ def earliest_arrival(
 ) -> DataFrame:
     """Earliest arrival at every station from ``origin``, leaving at ``depart_after`` on ``date``.
 
-    Only trips whose service runs on ``date`` are used, with their valid
-    times. Nobody boards where pickup_type or alights where drop_off_type is
-    1 (not available), or arrives before the train they boarded has left. A change of
-    trains at a station takes its longest minimum transfer time; stop-level
-    rules between two stations are walks of theirs (type 2 names the time,
-    rounded up to whole minutes; types 0 and 1 take none, type 3 forbids).
+    Trips of services active on ``date`` are used, and those of the day before
+    that still run. Nobody boards where pickup_type or alights where
+    drop_off_type is 1 (not available), or arrives before the train they boarded
+    has left. Transfer rules, with times rounded up to whole minutes:
+
+    * Between two stations they are walks. Type 2 names the time, 0 and 1 take
+      none, 3 forbids.
+    * A change of trains inside a station takes its longest minimum time.
+      Whoever walked there boards at once.
+    * A rule that names both trips replaces the station's for these two.
+
     Each round boards every trip at its first call that can be reached in time,
     offers an arrival at every later call, and walks on from the best arrivals
-    so far. Rounds end when nothing improves.
+    so far. Rounds end when they reach nothing new.
     """
-    target = spark.createDataFrame([(date,)], "d string").select(F.try_to_date("d", "yyyyMMdd").alias("service_date"))
-    running = (
-        feed_active_dates(spark, feed_dir)
-        .join(target, "service_date", "left_semi")
-        .select("service_id")
-    )
-    trips = loaded(spark, feed_dir, "trips", ["trip_id", "service_id"]).join(running, "service_id", "left_semi")
-    st = loaded(spark, feed_dir, "stop_times", ["trip_id", "stop_sequence", "stop_id", "arrival_time", "departure_time", "pickup_type", "drop_off_type"])
-    stops = loaded(spark, feed_dir, "stops", ["stop_id", "parent_station"])
-    stations = call_station_map(stops)
-    calls = (
-        st.join(trips.select("trip_id"), "trip_id", "left_semi")
-        .join(stations, "stop_id")
-        .select(
-            "trip_id",
-            "stop_sequence",
-            "station_id",
-            F.when(~F.col("pickup_type").eqNullSafe(1), service_minutes("departure_time")).alias("dep"),
-            F.when(
-                ~F.col("drop_off_type").eqNullSafe(1), service_minutes(F.coalesce("arrival_time", "departure_time"))
-            ).alias("arr"),
-        )
-        .where(F.col("stop_sequence").isNotNull())
-    )
-    calls = cut_lineage(calls)
-    tr = loaded(spark, feed_dir, "transfers", ["from_stop_id", "to_stop_id", "from_trip_id", "to_trip_id",
-                                               "transfer_type", "min_transfer_time"])
-    to_stations = stations.select(F.col("stop_id").alias("to_stop_id"), F.col("station_id").alias("_to"))
-    rules = cut_lineage(
-        tr.where(F.col("from_trip_id").isNull() & F.col("to_trip_id").isNull() & ~F.col("transfer_type").eqNullSafe(3))
-        .join(stations, F.col("from_stop_id") == F.col("stop_id"))
-        .join(to_stations, "to_stop_id")
-        .groupBy("station_id", "_to")
-        .agg(
-            F.min(F.coalesce(F.ceil(F.col("min_transfer_time") / 60), F.lit(0))).cast("bigint").alias("_walk"),
-            F.max(F.ceil(F.col("min_transfer_time") / 60)).cast("bigint").alias("_change"),
-        )
-    )
-    walks = rules.where("station_id <> _to").select("station_id", "_to", "_walk")
-    change = rules.where("station_id = _to").select("station_id", "_change")
-    start = service_minutes(F.lit(depart_after))
-    best = spark.createDataFrame([(origin,)], "station_id string").select(
-        "station_id", start.cast("bigint").alias("arrival_minute"), F.lit(0).alias("trips_used")
-    )
+    stations = call_station_map(loaded(spark, feed_dir, "stops", ["stop_id", "parent_station"]))
+    calls = cut_lineage(_dated_calls(spark, feed_dir, date, stations))
+    rules = cut_lineage(_station_rules(spark, feed_dir, stations))
+    general = rules.where("from_trip_id IS NULL AND to_trip_id IS NULL AND kind <> 3").groupBy("station_id", "to_id")
+    general = cut_lineage(general.agg(F.min(F.coalesce("minutes", F.lit(0))).alias("walk"), F.max("minutes").alias("change")))
+    walks = general.where("station_id <> to_id").select("station_id", "to_id", "walk")
+    change = general.where("station_id = to_id").select("station_id", F.coalesce("change", F.lit(0)).alias("change"))
+    paired = rules.where("from_trip_id IS NOT NULL AND to_trip_id IS NOT NULL")
+    barred = paired.where("station_id = to_id").select("station_id", "from_trip_id", F.col("to_trip_id").alias("trip_id")).distinct()
+    most_barred = barred.groupBy("station_id", "trip_id").count().agg(F.max("count")).first()[0] or 0
+
+    # The best time at a station by how one came there, and every arrival of a boarded trip.
+    start = F.lit(depart_after)
+    best = spark.createDataFrame([(origin, True)], "station_id string, on_foot boolean").select("*", service_minutes(start).alias("at"), F.lit(0).alias("trips"))
     best = cut_lineage(best)
-    k = 0
+    arrivals, reached = spark.createDataFrame([], "trip_id string, station_id string, at long, trips int"), 0
     while True:
-        k += 1
-        ready = best.join(change, "station_id", "left").select(
-            "station_id",
-            F.when(F.col("station_id") == origin, F.col("arrival_minute"))
-            .otherwise(F.col("arrival_minute") + F.coalesce("_change", F.lit(0)))
-            .alias("_ready"),
+        changed = best.where("NOT on_foot").join(change, "station_id", "left").select(
+            "station_id", (F.col("at") + F.coalesce("change", F.lit(0))).alias("ready"), "trips"
         )
-        boarding = (
-            calls.join(ready, "station_id")
-            .where(F.col("dep").isNotNull() & (F.col("dep") >= F.col("_ready")))
-            .groupBy("trip_id")
-            .agg(F.min(F.struct("stop_sequence", "dep")).alias("_board"))
+        on_foot = best.where("on_foot").select("station_id", F.col("at").alias("ready"), "trips")
+        ready = on_foot.unionByName(changed).groupBy("station_id").agg(F.min(F.struct("ready", "trips")).alias("first")).select("station_id", "first.*")
+        free = calls.join(barred, ["station_id", "trip_id"], "left_anti").join(ready, "station_id")
+
+        # Where rules name some earlier trips, the first arrival of any other one counts.
+        in_order = Window.partitionBy("station_id").orderBy("at", "trip_id")
+        first = arrivals.withColumn("place", F.row_number().over(in_order)).where(F.col("place") <= most_barred + 1)
+        others = first.select("station_id", F.col("trip_id").alias("from_trip_id"), "at", "trips").join(
+            barred.select("station_id", "trip_id").distinct(), "station_id"
+        ).join(barred, ["station_id", "from_trip_id", "trip_id"], "left_anti")
+        others = others.join(change, "station_id", "left").select(
+            "station_id", "trip_id", (F.col("at") + F.coalesce("change", F.lit(0))).alias("ready"), "trips"
         )
-        reached = (
-            calls.join(boarding, "trip_id")
-            .where((F.col("stop_sequence") > F.col("_board.stop_sequence")) & (F.col("arr") >= F.col("_board.dep")))
-            .select("station_id", F.struct(F.col("arr").cast("bigint").alias("at"), F.lit(k).alias("trips")).alias("_cand"))
+        walked_in = barred.select("station_id", "trip_id").distinct().join(on_foot, "station_id").select("station_id", "trip_id", "ready", "trips")
+        named = paired.where("kind <> 3").withColumnRenamed("from_trip_id", "trip_id").join(arrivals, ["trip_id", "station_id"]).select(
+            F.col("to_id").alias("station_id"), F.col("to_trip_id").alias("trip_id"),
+            (F.col("at") + F.coalesce("minutes", F.lit(0))).alias("ready"), "trips",
+        )
+        bound = calls.join(others.unionByName(walked_in).unionByName(named), ["station_id", "trip_id"])
+        boarding = (
+            free.unionByName(bound)
+            .where("dep >= ready")
+            .groupBy("run")
+            .agg(F.min(F.struct("stop_sequence", "trips", "dep")).alias("board"))
         )
-        walked = best.join(walks, "station_id").select(
-            F.col("_to").alias("station_id"),
-            F.struct((F.col("arrival_minute") + F.col("_walk")).alias("at"), F.col("trips_used").alias("trips")).alias("_cand"),
+        later = calls.join(boarding, "run").where("stop_sequence > board.stop_sequence AND arr >= board.dep")
+        arrivals = cut_lineage(
+            later.groupBy("trip_id", "station_id").agg(F.min(F.struct(F.col("arr").alias("at"), (F.col("board.trips") + 1).alias("trips"))).alias("best"))
+            .select("trip_id", "station_id", "best.*")
         )
-        reached = reached.unionByName(walked).groupBy("station_id").agg(F.min("_cand").alias("_cand"))
-        improved = reached.join(best, "station_id", "left").where(
-            F.col("arrival_minute").isNull() | (F.col("_cand.at") < F.col("arrival_minute"))
-        ).select("station_id", F.col("_cand.at").alias("arrival_minute"), F.col("_cand.trips").alias("trips_used"))
-        improved = cut_lineage(improved)
-        if improved.limit(1).count() == 0:
+        walked = best.join(walks, "station_id").select(F.col("to_id").alias("station_id"), F.lit(True).alias("on_foot"), (F.col("at") + F.col("walk")).alias("at"), "trips")
+        by_train = arrivals.select("station_id", F.lit(False).alias("on_foot"), "at", "trips")
+        found = best.unionByName(by_train).unionByName(walked).groupBy("station_id", "on_foot").agg(F.min(F.struct("at", "trips")).alias("new"))
+        found = cut_lineage(found.select("station_id", "on_foot", "new.*"))
+        improved = not found.exceptAll(best).isEmpty()
+        best, before, reached = found, reached, arrivals.agg(F.count("*"), F.sum("at")).first()
+        if not improved and reached == before:
             break
-        best = cut_lineage(best.join(improved.select("station_id"), "station_id", "left_anti").unionByName(improved))
-    return best.where(F.col("station_id") != origin).select(
+    return best.where(F.col("station_id") != origin).groupBy("station_id").agg(F.min(F.struct("at", "trips")).alias("best")).select(
         "station_id",
-        "arrival_minute",
-        _minutes_text(F.col("arrival_minute")).alias("arrival_time"),
-        F.col("trips_used").cast("int").alias("trips_used"),
+        F.col("best.at").alias("arrival_minute"),
+        _minutes_text(F.col("best.at")).alias("arrival_time"),
+        F.col("best.trips").cast("int").alias("trips_used"),
     )
