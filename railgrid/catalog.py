@@ -13,6 +13,8 @@ from railgrid.plans import (
     ingest,
     learning,
     network,
+    planning,
+    publishing,
     quality,
     releases,
     reports,
@@ -25,7 +27,7 @@ from railgrid.streaming import loads
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (reports, calendar_reports, stations, trips, translations, quality, ingest, network, approx, learning, loads, text_loads, connections, releases)
+_MODULES = (reports, calendar_reports, stations, trips, translations, quality, ingest, network, approx, learning, loads, text_loads, connections, releases, planning, publishing)
 
 # Public functions of these modules taking (spark, feed_dir) that are queries.
 QUERY_NAMES = (
@@ -44,6 +46,7 @@ QUERY_NAMES = (
     "translations_dedupe", "service_time_parse", "foreign_key_check", "table_stats", "feed_validate",
     "feed_load", "feed_reload_same", "schema_setup", "migrate_transfers", "migrate_translations", "keyed_layout",
     "csv_roundtrip", "csv_scan", "feed_text_load", "load_bad_values", "feed_release_changes", "load_and_report", "release_load",
+    "feed_quarantine", "agency_feeds", "service_merge", "trains_needed", "walking_links",
     "route_service_span_by_date", "direct_connections", "platform_peak_occupancy",
     "stop_root_station", "station_reachability", "min_trips_from_station", "earliest_arrival",
     "approx_distinct_trips_per_stop", "approx_departure_quantiles", "approx_top_headsigns",

@@ -127,12 +127,13 @@ class FeedStore:
     def write_attempt(self, name: str, load_id: str, df: DataFrame) -> str:
         """Write rows as a new attempt of (table, load); returns the attempt id. Not yet visible.
 
-        Feed tables are cast to their declared columns; other tables (such as
-        report increments) are written as they are.
+        Feed tables are cast to their declared columns and sorted by key within
+        each file, so a reader that filters on the key skips most of it; other
+        tables (such as report increments) are written as they are.
         """
         attempt = uuid.uuid4().hex
         if name in FEED:
-            df = df.select(*[F.col(c).cast(t).alias(c) for c, t in spec(name).columns])
+            df = df.select(*[F.col(c).cast(t).alias(c) for c, t in spec(name).columns]).sortWithinPartitions(*spec(name).key)
         df.write.mode("errorifexists").parquet(self.attempt_path(name, load_id, attempt))
         return attempt
 

@@ -5,9 +5,10 @@ import tempfile
 
 import pytest
 from feedkit import rows, write_feed
+from pyspark.sql import functions as F
 
 from railgrid.plans import ingest
-from railgrid.sources.feed import TABLE_NAMES
+from railgrid.sources.feed import TABLE_NAMES, spec
 from railgrid.sources.store import FeedStore
 
 
@@ -185,3 +186,25 @@ def test_csv_read_binds_columns_by_header_name(spark):
         fh.write("trip_id,colour\nT1,red\n")
     with pytest.raises(ValueError, match="colour"):
         read_feed_csv(spark, os.path.join(folder, "bad.txt"), "trips")
+
+
+def test_a_small_load_reads_little_of_the_stored_rows(spark, tmp_path):
+    """20,000 stored trips in pages of 1,000: a load of three ids reads the pages that could hold them."""
+    stored = spark.range(20_000).select(F.format_string("t%05d", "id").alias("trip_id"), *(F.lit(None).cast(t).alias(c) for c, t in spec("trips").columns[1:]))
+    store = FeedStore(spark, str(tmp_path))
+    spark.conf.set("parquet.page.row.count.limit", "1000")
+    try:
+        attempt = store.write_attempt("trips", "first", stored.orderBy(F.rand(1)).coalesce(1))
+    finally:
+        spark.conf.unset("parquet.page.row.count.limit")
+    store.commit("trips", "first", attempt, 20_000, 20_000, "loaded")
+    found = ingest.could_match(store.read("trips").select("trip_id"), "trip_id", "t07000", "t07002")
+    assert sorted(rows(found)) == [("t07000",), ("t07001",), ("t07002",)]
+    plan = found._jdf.queryExecution().executedPlan()
+    scanned = found.sparkSession._jvm.scala.jdk.javaapi.CollectionConverters.asJava(plan.collectLeaves()).get(0)
+    scanned.executeColumnar().count()
+    assert 3 <= scanned.metrics().apply("numOutputRows").value() <= 2_000
+
+    feed = write_feed({"trips": [{"trip_id": t} for t in ("t07000", "t07002", "t07002x")]})
+    report = {r.table_name: r.rows_inserted for r in ingest.feed_load(spark, feed, str(tmp_path)).collect()}
+    assert report["trips"] == 1
