@@ -45,7 +45,7 @@ QUERY_NAMES = (
     "required_columns_check", "not_null_check", "null_key_rows", "duplicate_key_report", "dedupe_stop_times",
     "translations_dedupe", "service_time_parse", "foreign_key_check", "table_stats", "feed_validate",
     "feed_load", "feed_reload_same", "schema_setup", "migrate_transfers", "migrate_translations", "keyed_layout",
-    "csv_roundtrip", "csv_scan", "feed_text_load", "load_bad_values", "feed_release_changes", "load_and_report", "release_load",
+    "csv_roundtrip", "csv_scan", "text_folder_load", "feed_text_load", "load_bad_values", "feed_release_changes", "load_and_report", "release_load",
     "feed_quarantine", "agency_feeds", "service_merge", "trains_needed", "walking_links",
     "route_service_span_by_date", "direct_connections", "platform_peak_occupancy",
     "stop_root_station", "station_reachability", "min_trips_from_station", "earliest_arrival",

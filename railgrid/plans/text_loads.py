@@ -14,7 +14,7 @@ from railgrid.sources.csv_records import file_headers, named_values, read_record
 from railgrid.sources.feed import TABLE_NAMES, spec
 from railgrid.sources.loaded import ORDER, ORDER_FILE, any_null
 from railgrid.sources.store import FeedStore, new_store
-from railgrid.sources.text_lines import BAD, check_headers, conversion_counts, stage_records, stage_tables
+from railgrid.sources.text_lines import BAD, check_headers, conversion_counts, read_text_lines, stage_records, stage_tables
 
 LOG = logging.getLogger(__name__)
 
@@ -58,6 +58,11 @@ def load_text_feed(spark: SparkSession, lines: DataFrame, store_dir: str | None
     )
 
 
+def text_folder_load(spark: SparkSession, feed_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Load the ``<table>.txt`` files below a folder into stored tables."""
+    return load_text_feed(spark, read_text_lines(spark, feed_dir), store_dir)
+
+
 def feed_text_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the text feed of ``feed_lines`` into fresh stored tables."""
     return load_text_feed(spark, _feed_lines(spark, data_dir))

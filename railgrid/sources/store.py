@@ -166,3 +166,25 @@ class FeedStore:
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
         return reader.parquet(*paths)
+
+
+class KeyedStore(FeedStore):
+    """A store whose large tables are read from bucketed copies in the catalog.
+
+    ``tables`` maps feed tables to catalog tables, such as those that
+    ``keyed_layout`` saves. Queries over it group and join on the bucketed
+    column without moving rows; all other tables come from the store itself.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, tables: dict[str, str], log: dict | None = None):
+        super().__init__(spark, root, log)
+        self.tables = tables
+
+    def snapshot(self) -> KeyedStore:
+        return KeyedStore(self.spark, self.root, self.tables, self.committed_all())
+
+    def read(self, name: str, log=None, schema: T.StructType | str | None = None, order: Sequence[str] = ()) -> DataFrame:
+        if name not in self.tables:
+            return super().read(name, log, schema, order)
+        place = [F.col(f"_metadata.{c}").alias(a) for c, a in zip(("file_path", "row_index"), order, strict=False)]
+        return self.spark.table(self.tables[name]).select(*spec(name).column_names, *place)

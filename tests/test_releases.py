@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from railgrid.plans import ingest, network, quality, releases, reports, stations, trips
-from railgrid.sources.store import FeedStore, new_store
+from railgrid.sources.store import FeedStore, KeyedStore, new_store
 from tests.feedkit import rows, write_feed
 
 
@@ -40,6 +40,22 @@ def test_reports_on_a_store_skip_deduplication(spark, sf0001, store_dir):
     assert "trip_id" not in stored
 
 
+def test_reports_on_keyed_tables_join_trips_in_place(spark, sf0001, store_dir):
+    """Calls and trips bucketed on trip_id meet without an exchange on it."""
+    ingest.keyed_layout(spark, store_dir, buckets=4, table_prefix="keyed").collect()
+    keyed = KeyedStore(spark, store_dir, {name: f"keyed_{name}" for name, _ in ingest.CLUSTER_COLUMNS})
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = reports.morning_destinations(spark, keyed)
+        assert rows(found) == rows(reports.morning_destinations(spark, sf0001))
+        assert "SortMergeJoin" in plan_of(found) and "hashpartitioning(trip_id" not in plan_of(found)
+        assert "hashpartitioning(trip_id" in plan_of(reports.morning_destinations(spark, store_dir))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert rows(reports.weekly_frequency(spark, keyed)) == rows(reports.weekly_frequency(spark, sf0001))
+
+
 def test_many_files_don_t_shuffle_rows_by_file(spark):
     calls = [{"trip_id": f"t{i % 90}", "stop_sequence": i % 4, "stop_id": "s", "departure_time": f"{i % 24:02d}:00:00"} for i in range(600)]
     feed = write_feed({"stop_times": calls}, {"stop_times": [2] * 300})
