@@ -27,19 +27,26 @@ TITLES = {"female": "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Г-жа|Госпо
 NAME = r"[^\W\d_a-zа-яß-öø-ÿ](?:\w|['’-](?=\w)(?!s\b))+"
 CAPITALISED = re.compile(rf"(?<!\w){NAME}")
 WORD_PART = re.compile(r"\w+")
-#: A phone number that ends in groups of two digits, with one separator throughout: after a country code, or nine or ten digits from a 0.
+#: A phone number shows itself by a country code, an area code in brackets or after a 0, or groups of 3, 3 and 4 digits.
+#: Grouped amounts, decimals and other long numbers have none of these.
+PHONE = (
+    r"(?<![\w+])(?<!\d[.,])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?|\d{1,4}[ .-])|\(\d{2,4}\)[ .-]?|0\d{1,3}[ .-])\d{3,4}[ .-]?\d{3,4}(?![.,]?\w)"
+    r"|(?<![\w+])(?<!\d[.,])\d{3}(?P<gap>[ .-])\d{3}(?P=gap)\d{4}(?![.,]?\w)"
+    r"|(?<!\w)\+\d{8,15}(?!\w)"
+)
+#: One that ends in groups of two digits, with one separator throughout: after a country code, or nine or ten digits from a 0.
 PAIRED_PHONE = (
     r"(?<![\w+])(?<!\d\d[ .-])(?:(?:\+|00)[1-9]\d{0,2}[ .-]?(?:\(0\)[ .-]?)?[1-9]\d{0,2}|(?=0(?:[ .-]?\d){8,9}(?!\d))0[1-9]\d{0,2})"
-    r"([ .-])\d{2,3}(?:\1\d\d){2,3}(?!\w|\1\d\d(?!\w))"
+    r"(?P<pair>[ .-])\d{2,3}(?:(?P=pair)\d\d){2,3}(?!\w|(?P=pair)\d\d(?!\w))"
 )
 #: What is personal data, by type. Of overlapping finds the first type counts.
 PATTERNS = {
     "email": re.compile(r"(?<![\w.%+-])[\w.%+-]+@[\w-]+(?:\.[\w-]+)+"),
     "iban": re.compile(r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b"),
     "ip": re.compile(r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\w)"),
-    "card": re.compile(r"(?<![\w+])(?:\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}|\d{4}[ -]?\d{6}[ -]?\d{5}|\d{13,19})(?!\w)"),
+    "card": re.compile(r"(?<![\w+])(?:\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}|\d{4}[ -]?\d{6}[ -]?\d{5}|\d{14,19})(?!\w)"),
     "social": re.compile(r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"),
-    "phone": re.compile(r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]?\d{3,4}(?!\w)|(?<!\w)\+\d{8,15}(?!\w)|" + PAIRED_PHONE),
+    "phone": re.compile(f"{PHONE}|{PAIRED_PHONE}"),
     **{gender: re.compile(rf"\b(?:{titles})\.? ({NAME})(?: ({NAME}))?") for gender, titles in TITLES.items()},
 }
 #: A text without any of this holds no personal data; read by Spark.
@@ -59,19 +66,38 @@ SYLLABLES = {
 
 
 def find_private(text: str) -> list[tuple[str, int, int]]:
-    """(type, start, end) of personal data, without overlaps. Names are split into given name and surname."""
-    found: list[tuple[str, int, int]] = []
+    """(type, start, end) of personal data, without overlaps. Names are split into given name and surname.
+
+    A card number has 16 digits, or another length and a valid check digit;
+    numbers typed wrong are personal too.
+    """
+    found: list[tuple[int, int, list[tuple[str, int, int]]]] = []
     for kind, pattern in PATTERNS.items():
-        for match in pattern.finditer(text):
-            if any(a < match.end() and match.start() < b for _, a, b in found):
-                continue
-            if kind not in TITLES:
-                found.append((kind, *match.span()))
-            elif match[2]:
-                found += [(f"{kind} given name", *match.span(1)), (f"{kind} surname", *match.span(2))]
-            else:
-                found.append((f"{kind} surname", *match.span(1)))
-    return with_mentions(text, sorted(found, key=lambda f: f[1]))
+        found = merged(found, [(*match.span(), parts) for match in pattern.finditer(text) if (parts := parts_of(kind, match))])
+    return with_mentions(text, [part for _, _, parts in found for part in parts])
+
+
+def parts_of(kind: str, match: re.Match) -> list[tuple[str, int, int]]:
+    """What a match is to be replaced: nothing, the whole, or the names after a form of address."""
+    if kind == "card" and len(digits := re.sub(r"\D", "", match[0])) != 16 and not passes_luhn(digits):
+        return []
+    if kind not in TITLES:
+        return [(kind, *match.span())]
+    if match[2]:
+        return [(f"{kind} given name", *match.span(1)), (f"{kind} surname", *match.span(2))]
+    return [(f"{kind} surname", *match.span(1))]
+
+
+def merged(first: list[tuple], more: list[tuple]) -> list[tuple]:
+    """Two lists of (start, end, ...) in ascending order as one, without what overlaps the first, in one pass."""
+    found, i = [], 0
+    for span in more:
+        while i < len(first) and first[i][1] <= span[0]:
+            found.append(first[i])
+            i += 1
+        if i == len(first) or span[1] <= first[i][0]:
+            found.append(span)
+    return found + first[i:]
 
 
 def with_mentions(text: str, found: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
@@ -194,14 +220,25 @@ def replace_private(docs: DataFrame, key: bytes) -> DataFrame:
     given = assign_surrogates(spans.select("kind", "value").distinct(), key)
     by_row = spans.join(given, ["kind", "value"]).groupBy("row_key").agg(F.array_sort(F.collect_set(F.struct("start", "end", "surrogate"))).alias("spans"))
 
-    def rewritten(span, i):
-        before = F.when(i == 0, 0).otherwise(F.get("spans", i - 1)["end"])
-        return F.concat(F.substring("text", before + 1, span["start"] - before), span["surrogate"])
+    changed = suspects.join(by_row, "row_key", "left").withColumn("n_replaced", F.coalesce(F.size("spans"), F.lit(0)))
+    columns = [*docs.columns, "n_replaced"]
+
+    def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [replaced(text.as_py(), spans.as_py() or []) for text, spans in zip(batch.column("text"), batch.column("spans"), strict=True)]
+            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if c == "text" else batch.column(c) for c in columns], names=columns)
+
+    schema = docs.withColumn("n_replaced", F.lit(0)).schema
+    return docs.where(~suspect).withColumn("n_replaced", F.lit(0)).unionByName(changed.select(*columns, "spans").mapInArrow(rewrite, schema))
+
 
-    rest = F.substring(F.col("text"), F.element_at("spans", -1)["end"] + 1, F.length("text"))
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.concat(F.array_join(F.transform("spans", rewritten), ""), rest))
-    changed = suspects.join(by_row, "row_key", "left").withColumns({"text": text, "n_replaced": F.coalesce(F.size("spans"), F.lit(0))})
-    return docs.where(~suspect).withColumn("n_replaced", F.lit(0)).unionByName(changed.select(*docs.columns, "n_replaced"))
+def replaced(text: str, spans: list[dict]) -> str:
+    """The text with each span's surrogate in its place."""
+    pieces, at = [], 0
+    for span in spans:
+        pieces += [text[at : span["start"]], span["surrogate"]]
+        at = span["end"]
+    return "".join([*pieces, text[at:]])
 
 
 def private_documents(spark: SparkSession, data_dir: str, key: bytes = b"railgrid surrogates") -> DataFrame:
