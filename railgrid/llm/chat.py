@@ -114,7 +114,7 @@ def read_conversations(windows: DataFrame) -> DataFrame:
     read = windows.select(
         "conv_id", "first_token", F.size(new).alias("turns"), F.array_join(F.transform(new, plain), "").alias("text"),
         F.array_join(loss, "").alias("loss"), F.length("formatted").alias("chars"),
-    )
+    )
     whole = read.groupBy("conv_id").agg(
         F.array_sort(F.collect_list(F.struct("first_token", "text", "loss"))).alias("windows"),
         F.sum("turns").alias("n_turns"),
@@ -124,4 +124,4 @@ def read_conversations(windows: DataFrame) -> DataFrame:
     return whole.select(
         "conv_id", "n_turns", F.sha2(F.array_join("windows.text", ""), 256).alias("turns_sha256"),
         F.length(loss_text).cast("long").alias("loss_chars"), F.sha2(loss_text, 256).alias("loss_sha256"), "formatted_chars",
-    )
+    )

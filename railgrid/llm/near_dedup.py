@@ -43,7 +43,7 @@ def sketch(docs: DataFrame, words: int) -> DataFrame:
                 [block.rows.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), *map(pa.array, digests),
                  pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[filled].ravel()))],
                 names=["doc_id", "n_shingles", "set_a", "set_b", "bands"],
-            )
+            )
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>")
 

@@ -113,7 +113,7 @@ def test_repair_report(spark):
         (2, 0, "user", "One?"), (2, 1, "user", " \n"), (2, 1, "user", "One?"), (2, 5, "tool", "Two."), (2, 6, "assistant", "cut"),
         (3, None, None, None), (3, 2, "user", ""),
         (None, 4, "user", "Why?"), (None, None, "assistant", "So."),
-    ]
+    ]
     table = spark.createDataFrame([(*t, "clash") for t in turns], "conv_id long, turn long, role string, text string, fault string")
     found = {r.conv_id: tuple(r)[1:] for r in turn_repair.repair_report(table).collect()}
     assert found == {
