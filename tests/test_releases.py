@@ -21,7 +21,7 @@ def store_dir(spark, sf0001) -> str:
 
 
 QUERIES = [*(report for report, _, _ in releases.REPORTS.values()), reports.weekly_frequency, stations.busiest_stations,
-           trips.trip_summary, quality.foreign_key_check, network.stop_root_station]
+           trips.trip_summary, quality.foreign_key_check, network.stop_root_station]
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda q: q.__name__)
