@@ -60,13 +60,10 @@ class TableSpec:
         return T.StructType([T.StructField(c, t, True) for c, t in self.columns])
 
 
-def _cols(spec: str) -> tuple[tuple[str, T.DataType], ...]:
-    kinds = {"s": S, "l": L, "d": D}
-    out = []
-    for item in spec.split():
-        name, kind = item.split(":")
-        out.append((name, kinds[kind]))
-    return tuple(out)
+def _cols(declared: str) -> tuple[tuple[str, T.DataType], ...]:
+    """Columns from their declaration, such as ``trip_id string, stop_sequence bigint``."""
+    kinds = {"string": S, "bigint": L, "double": D}
+    return tuple((name, kinds[kind]) for name, kind in (column.split() for column in declared.split(",")))
 
 
 # Load order: parents before the children that refer to them.
@@ -76,8 +73,8 @@ FEED: dict[str, TableSpec] = {
         TableSpec(
             "agency",
             _cols(
-                "agency_id:s agency_name:s agency_url:s agency_timezone:s "
-                "agency_lang:s agency_phone:s agency_fare_url:s"
+                "agency_id string, agency_name string, agency_url string, agency_timezone string, agency_lang string, "
+                "agency_phone string, agency_fare_url string"
             ),
             key=("agency_id",),
             required=("agency_id",),
@@ -85,8 +82,8 @@ FEED: dict[str, TableSpec] = {
         TableSpec(
             "routes",
             _cols(
-                "route_id:s agency_id:s route_short_name:s route_long_name:s "
-                "route_desc:s route_type:l route_url:s route_color:s route_text_color:s"
+                "route_id string, agency_id string, route_short_name string, route_long_name string, route_desc string, "
+                "route_type bigint, route_url string, route_color string, route_text_color string"
             ),
             key=("route_id",),
             required=("route_id",),
@@ -95,14 +92,14 @@ FEED: dict[str, TableSpec] = {
         TableSpec(
             "calendar",
             _cols(
-                "service_id:s monday:l tuesday:l wednesday:l thursday:l friday:l "
-                "saturday:l sunday:l start_date:s end_date:s"
+                "service_id string, monday bigint, tuesday bigint, wednesday bigint, thursday bigint, friday bigint, "
+                "saturday bigint, sunday bigint, start_date string, end_date string"
             ),
             key=("service_id",),
         ),
         TableSpec(
             "calendar_dates",
-            _cols("service_id:s date:s exception_type:l"),
+            _cols("service_id string, date string, exception_type bigint"),
             key=("service_id", "date"),
             not_null=("service_id", "date"),
             foreign_keys=(ForeignKey("service_id", "calendar", "service_id"),),
@@ -110,8 +107,9 @@ FEED: dict[str, TableSpec] = {
         TableSpec(
             "trips",
             _cols(
-                "trip_id:s route_id:s service_id:s trip_headsign:s trip_short_name:s "
-                "direction_id:l block_id:s shape_id:s wheelchair_accessible:l bikes_allowed:l"
+                "trip_id string, route_id string, service_id string, trip_headsign string, trip_short_name string, "
+                "direction_id bigint, block_id string, shape_id string, wheelchair_accessible bigint, "
+                "bikes_allowed bigint"
             ),
             key=("trip_id",),
             required=("trip_id",),
@@ -123,9 +121,9 @@ FEED: dict[str, TableSpec] = {
         TableSpec(
             "stops",
             _cols(
-                "stop_id:s stop_code:s stop_name:s stop_desc:s stop_lat:d stop_lon:d "
-                "zone_id:s stop_url:s location_type:l parent_station:s "
-                "wheelchair_boarding:s platform_code:s"
+                "stop_id string, stop_code string, stop_name string, stop_desc string, stop_lat double, stop_lon double, "
+                "zone_id string, stop_url string, location_type bigint, parent_station string, "
+                "wheelchair_boarding string, platform_code string"
             ),
             key=("stop_id",),
             required=("stop_id",),
@@ -133,8 +131,8 @@ FEED: dict[str, TableSpec] = {
         TableSpec(
             "stop_times",
             _cols(
-                "trip_id:s stop_sequence:l stop_id:s arrival_time:s departure_time:s "
-                "stop_headsign:s pickup_type:l drop_off_type:l shape_dist_traveled:d"
+                "trip_id string, stop_sequence bigint, stop_id string, arrival_time string, departure_time string, "
+                "stop_headsign string, pickup_type bigint, drop_off_type bigint, shape_dist_traveled double"
             ),
             key=("trip_id", "stop_sequence"),
             required=("trip_id", "stop_sequence"),
@@ -147,8 +145,8 @@ FEED: dict[str, TableSpec] = {
         TableSpec(
             "transfers",
             _cols(
-                "from_stop_id:s to_stop_id:s from_trip_id:s to_trip_id:s "
-                "transfer_type:l min_transfer_time:l"
+                "from_stop_id string, to_stop_id string, from_trip_id string, to_trip_id string, transfer_type bigint, "
+                "min_transfer_time bigint"
             ),
             key=("from_stop_id", "to_stop_id", "from_trip_id", "to_trip_id"),
             not_null=("from_stop_id", "to_stop_id"),
@@ -162,17 +160,17 @@ FEED: dict[str, TableSpec] = {
         TableSpec(
             "feed_info",
             _cols(
-                "feed_id:s feed_publisher_name:s feed_publisher_url:s feed_lang:s "
-                "default_lang:s feed_start_date:s feed_end_date:s feed_version:s "
-                "feed_contact_email:s feed_contact_url:s"
+                "feed_id string, feed_publisher_name string, feed_publisher_url string, feed_lang string, "
+                "default_lang string, feed_start_date string, feed_end_date string, feed_version string, "
+                "feed_contact_email string, feed_contact_url string"
             ),
             key=("feed_id",),
         ),
         TableSpec(
             "translations",
             _cols(
-                "table_name:s field_name:s record_id:s record_sub_id:s language:s "
-                "field_value:s translation:s"
+                "table_name string, field_name string, record_id string, record_sub_id string, language string, "
+                "field_value string, translation string"
             ),
             key=("table_name", "field_name", "field_value", "language"),
             not_null=("table_name", "field_name", "language"),
