@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from math import log2
@@ -92,20 +93,33 @@ def random_parts(string: str) -> Iterator[tuple[int, int]]:
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
     """Secrets of known form, and those that only their entropy shows."""
     known = known_secrets(text)
+    covered = united(known)
+    ends = [end for _, end in covered]
     more = []
     for match in CANDIDATE.finditer(text):
-        for start, end in unexplained(text, match, known):
+        near = covered[bisect_right(ends, match.start()) : bisect_right(covered, (match.end(),))]
+        for start, end in unexplained(text, match, near):
             part = text[start:end]
             if not ALLOWED.fullmatch(part if part == match[0] else part.strip(JOINING)):
                 more += [(start + a, 3, start + b) for a, b in random_parts(part)]
     return known, more
 
 
-def unexplained(text: str, string: re.Match[str], known: list[Span]) -> Iterator[tuple[int, int]]:
-    """(start, end) of the parts of an unbroken string between known secrets and example keys."""
+def united(spans: list[Span]) -> list[tuple[int, int]]:
+    """(start, end) of the stretches that sorted spans cover, in order and apart from each other."""
+    stretches: list[tuple[int, int]] = []
+    for start, _, end in spans:
+        if stretches and start <= stretches[-1][1]:
+            stretches[-1] = stretches[-1][0], max(end, stretches[-1][1])
+        else:
+            stretches.append((start, end))
+    return stretches
+
+
+def unexplained(text: str, string: re.Match[str], known: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """(start, end) of the parts of an unbroken string between the known secrets that it meets and example keys."""
     start, end = string.span()
-    explained = [(a, b) for a, _, b in known if a < end and start < b]
-    explained += [m.span() for m in EXAMPLE_KEY.finditer(text, start, end)]
+    explained = [*known, *(m.span() for m in EXAMPLE_KEY.finditer(text, start, end))]
     for a, b in [*sorted(explained), (end, end)]:
         if a > start:
             yield start, a
