@@ -1,11 +1,14 @@
 """Exact deduplication through an extendible-hash index on shared files.
 
 Texts are equal when they are identical after each run of white space is
-replaced by one space. The index has one slot per text hash. Its directory
-starts as one bucket and doubles wherever a bucket holds more slots than its
-capacity, so buckets stay even however the corpus grows; each written file
-owns a range of buckets. Only texts whose slot is shared are compared, byte by
-byte, and different texts in one slot are chained. All of it is DataFrame work.
+replaced by one space. A document's entry goes to the bucket that the directory
+names for its text hash. The directory starts as one bucket and doubles wherever
+a bucket holds more entries than its capacity, so buckets stay even however the
+corpus grows. Copies of one text can't be split by their hash: their bucket
+overflows into pages. Each task owns a range of buckets and pages and groups the
+entries in them; pages then meet in their bucket. Only texts whose slot is
+shared are compared, byte by byte, and different texts in one slot are chained.
+All of it is DataFrame work.
 """
 
 from __future__ import annotations
@@ -19,41 +22,45 @@ from railgrid.llm.text_columns import single_spaced
 from railgrid.operators.graph import cut_lineage
 from railgrid.sources.store import new_store
 
-#: Slots that a bucket holds before the directory splits it.
-BUCKET_SLOTS = 4096
+#: Entries that a bucket holds before the directory splits it.
+BUCKET_ENTRIES = 4096
 
 
-def directory(slots: DataFrame, capacity: int = BUCKET_SLOTS) -> DataFrame:
-    """(cell, bucket, depth): the bucket of each cell of the doubled directory.
+def directory(entries: DataFrame, bits: int, capacity: int = BUCKET_ENTRIES) -> DataFrame:
+    """(cell, bucket, pages): the bucket of each cell of the directory after ``bits`` doublings.
 
     A cell is a slot's leading bits. A bucket of depth d covers the cells that
-    share d bits; it is the shallowest that holds at most ``capacity`` slots,
-    and is numbered by its first cell.
+    share d bits; it is the shallowest that holds at most ``capacity`` entries,
+    and is numbered by its first cell. A cell that holds more by itself is a
+    bucket of several pages.
     """
-    bits = cell_bits(slots.count(), capacity)
-    cells = slots.groupBy(cell_of("slot", bits)).agg(F.count("*").alias("slots"))
-    levels = cells.select("cell", "slots", F.explode(F.sequence(F.lit(0), F.lit(bits))).alias("depth")).withColumn(
+    cells = entries.groupBy(cell_of("slot", bits)).agg(F.count("*").alias("entries"))
+    levels = cells.select("cell", "entries", F.explode(F.sequence(F.lit(0), F.lit(bits))).alias("depth")).withColumn(
         "prefix", F.expr(f"shiftright(cell, {bits} - depth)")
     )
-    fitting = levels.groupBy("depth", "prefix").agg(F.sum("slots").alias("held")).where((F.col("held") <= capacity) | (F.col("depth") == bits))
+    fitting = levels.groupBy("depth", "prefix").agg(F.sum("entries").alias("held")).where((F.col("held") <= capacity) | (F.col("depth") == bits))
     return (
         levels.join(fitting, ["depth", "prefix"])
         .groupBy("cell")
-        .agg(F.min("depth").alias("depth"))
-        .withColumn("bucket", F.expr(f"shiftleft(shiftright(cell, {bits} - depth), {bits} - depth)"))
+        .agg(F.min_by(F.struct("depth", "held"), "depth").alias("own"))
+        .select(
+            "cell",
+            F.expr(f"shiftleft(shiftright(cell, {bits} - own.depth), {bits} - own.depth)").alias("bucket"),
+            F.ceil(F.col("own.held") / capacity).alias("pages"),
+        )
     )
 
 
-def cell_bits(slots: int, capacity: int) -> int:
-    """Directory bits at which even an uneven share of the slots fits its bucket."""
-    return max(1, math.ceil(math.log2(max(slots, 1) / capacity + 1)) + 2)
+def cell_bits(entries: int, capacity: int) -> int:
+    """Directory bits at which even an uneven share of the entries fits its bucket."""
+    return max(1, math.ceil(math.log2(max(entries, 1) / capacity + 1)) + 2)
 
 
 def cell_of(slot: str, bits: int):
     return F.shiftrightunsigned(slot, 64 - bits).alias("cell")
 
 
-def build_index(docs: DataFrame, capacity: int = BUCKET_SLOTS) -> tuple[DataFrame, DataFrame]:
+def build_index(docs: DataFrame, capacity: int = BUCKET_ENTRIES) -> tuple[DataFrame, DataFrame]:
     """Write the entries of all documents and the index over them; returns both as read back.
 
     Entries: (doc_id, slot, text_sha256), a row per document. Index: (bucket,
@@ -67,15 +74,21 @@ def build_index(docs: DataFrame, capacity: int = BUCKET_SLOTS) -> tuple[DataFram
     ).write.parquet(f"{folder}/entries")
     entries = spark.read.parquet(f"{folder}/entries")
 
-    chains = entries.groupBy("slot", "text_sha256").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    chains.write.parquet(f"{folder}/chains")
-    chains = spark.read.parquet(f"{folder}/chains")
-    slots = chains.select("slot").distinct()
-    bits = cell_bits(slots.count(), capacity)
-    placed = chains.withColumn("cell", cell_of("slot", bits)).join(directory(slots, capacity), "cell")
-    placed.repartitionByRange("bucket", "slot").sortWithinPartitions("bucket", "slot").select(
-        "bucket", "slot", "text_sha256", "keep_id", "group_size"
-    ).write.parquet(f"{folder}/index")
+    bits = cell_bits(entries.count(), capacity)
+    directory(entries, bits, capacity).write.parquet(f"{folder}/directory")
+    placed = entries.select("*", cell_of("slot", bits), F.col("_metadata.row_index").alias("row")).join(
+        spark.read.parquet(f"{folder}/directory"), "cell"
+    )
+    pages = (
+        placed.select("bucket", F.expr("row % pages").alias("page"), "slot", "text_sha256", "doc_id")
+        .repartitionByRange("bucket", "page")
+        .groupBy("bucket", "page", "slot", "text_sha256")
+        .agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("held"))
+    )
+    chains = pages.repartitionByRange("bucket").groupBy("bucket", "slot", "text_sha256").agg(
+        F.min("keep_id").alias("keep_id"), F.sum("held").alias("group_size")
+    )
+    chains.sortWithinPartitions("bucket", "slot").write.parquet(f"{folder}/index")
     return entries, spark.read.parquet(f"{folder}/index")
 
 
@@ -92,7 +105,7 @@ def compared_texts(docs: DataFrame, entries: DataFrame, index: DataFrame) -> Dat
     return same.select(F.xxhash64("text").alias("slot"), F.sha2("text", 256).alias("text_sha256"), "same_bytes")
 
 
-def find_copies(docs: DataFrame, capacity: int = BUCKET_SLOTS) -> DataFrame:
+def find_copies(docs: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFrame:
     """(doc_id, keep_id, group_size, kept, text_sha256, slot) for every document.
 
     Of equal texts the smallest doc_id stays; a null doc_id stays only where
