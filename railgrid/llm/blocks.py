@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -88,40 +89,47 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-_powers = np.ones(1, np.uint64), np.ones(1, np.uint64)
-
-
-def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse, kept between blocks."""
-    global _powers
-    if len(_powers[0]) < n:
-        n = max(n, BLOCK_BYTES + 1)
-        grown = []
-        for base in (HASH_BASE, HASH_INVERSE):
-            factors = np.full(n, base, np.uint64)
-            factors[0] = 1
-            grown.append(np.multiply.accumulate(factors))
-        _powers = grown[0], grown[1]
-    return _powers
+@cache
+def hash_powers() -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash base and of its inverse, up to a block's length."""
+    tables = []
+    for base in (HASH_BASE, HASH_INVERSE):
+        factors = np.full(BLOCK_BYTES + 1, base, np.uint64)
+        factors[0] = 1
+        tables.append(np.multiply.accumulate(factors))
+    return tables[0], tables[1]
 
 
 def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """64-bit hash of each byte span, read from rolling (prefix) hashes of the block."""
-    power, inverse = _powers_to(len(data) + 1)
-    prefix = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[: len(data)], out=prefix[1:])
-    return mix((prefix[end] - prefix[start]) * inverse[start])
-
-
-def word_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """The same as ``span_hashes`` for ascending spans that don't overlap, in pieces, so that a long text needs little memory."""
-    pieces = np.searchsorted(start, np.arange(0, len(data) + BLOCK_BYTES, BLOCK_BYTES))
-    found = [np.zeros(0, np.uint64)]
-    for first, last in zip(pieces[:-1].tolist(), pieces[1:].tolist(), strict=True):
-        if first < last:
-            base = start[first]
-            found.append(span_hashes(data[base : end[last - 1]], start[first:last] - base, end[first:last] - base))
-    return np.concatenate(found)
+    """64-bit hash of each byte span, read from rolling (prefix) hashes; spans ascend and don't overlap.
+
+    The text is read in pieces, so that a long one needs little memory.
+    """
+    power, inverse = hash_powers()
+    before, after, unshift = (np.zeros(len(start), np.uint64) for _ in range(3))
+    passed, scale, unscale = np.zeros(1, np.uint64), power[:1], inverse[:1]
+    for base in range(0, len(data) + 1, BLOCK_BYTES):
+        piece = data[base : base + BLOCK_BYTES]
+        prefix = np.zeros(len(piece) + 1, np.uint64)
+        np.cumsum((piece.astype(np.uint64) + np.uint64(1)) * power[: len(piece)], out=prefix[1:])
+        prefix = prefix * scale + passed
+        begun, ended = (slice(*np.searchsorted(at, (base, base + BLOCK_BYTES))) for at in (start, end))
+        before[begun], unshift[begun] = prefix[start[begun] - base], inverse[start[begun] - base] * unscale
+        after[ended] = prefix[end[ended] - base]
+        passed, scale, unscale = prefix[-1:], scale * power[-1:], unscale * inverse[-1:]
+    return mix((after - before) * unshift)
+
+
+def marks_before(marks: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """How many marked bytes precede each of the ascending positions, counted in pieces."""
+    counts, passed = np.zeros(len(at), np.int64), 0
+    for base in range(0, len(marks) + 1, BLOCK_BYTES):
+        running = np.zeros(min(BLOCK_BYTES, len(marks) - base) + 1, np.int64)
+        np.cumsum(marks[base : base + BLOCK_BYTES], out=running[1:])
+        here = slice(*np.searchsorted(at, (base, base + BLOCK_BYTES)))
+        counts[here] = running[at[here] - base] + passed
+        passed += running[-1]
+    return counts
 
 
 def gram_hashes(words: np.ndarray, n: int) -> np.ndarray:

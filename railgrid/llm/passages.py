@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railgrid.llm.blocks import TextBlock, Words, find_words, gram_hashes, sums_per_text, text_blocks, word_hashes
+from railgrid.llm.blocks import TextBlock, Words, find_words, gram_hashes, span_hashes, sums_per_text, text_blocks
 
 #: Words of the shortest passage that is removed.
 WINDOW_WORDS = 13
@@ -33,7 +33,7 @@ def windows(block: TextBlock, size: int) -> tuple[Words, np.ndarray, np.ndarray,
     """All words, and the hash, text and first word of every window of ``size`` words inside one text."""
     words = find_words(block.data, block.offsets)
     text = words.text_of()
-    keys = gram_hashes(word_hashes(block.data, words.start, words.end), size)
+    keys = gram_hashes(span_hashes(block.data, words.start, words.end), size)
     whole = np.flatnonzero(text[: len(keys)] == text[len(text) - len(keys) :])
     return words, keys[whole], text[whole], whole
 

@@ -9,17 +9,18 @@ job is one scan without a shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railgrid.llm.blocks import HASH_BASE, TextBlock, find_words, gram_hashes, mix, span_hashes, sums_per_text, text_blocks
+from railgrid.llm.blocks import HASH_BASE, TextBlock, find_words, marks_before, mix, span_hashes, sums_per_text, text_blocks
 
 #: Largest share of word characters inside repeated n-grams, by n-gram length in words.
-GRAM_LIMITS = {5: 0.30, 8: 0.25, 12: 0.20}
+#: Short n-grams catch stuttering, which repeats all of them, and spare long natural texts, which repeat many.
+GRAM_LIMITS = {2: 0.95, 3: 0.80, 4: 0.50, 5: 0.30, 8: 0.25, 12: 0.20}
 #: Largest share of word characters inside repeated lines.
 LINE_LIMIT = 0.30
 #: Base rule: fewer words than this fail, and so does a larger share of words in repeated 5-word windows.
@@ -35,12 +36,11 @@ MEASURES = [
 
 def found_twice(keys: np.ndarray) -> np.ndarray:
     """Marks every key that occurs at least twice."""
-    ordered = np.sort(keys)
-    twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-    if not len(twice):
-        return np.zeros(len(keys), bool)
-    at = np.minimum(np.searchsorted(twice, keys), len(twice) - 1)
-    return twice[at] == keys
+    order = np.argsort(keys)
+    same = keys[order[1:]] == keys[order[:-1]]
+    mark = np.zeros(len(keys), bool)
+    mark[order[1:][same]] = mark[order[:-1][same]] = True
+    return mark
 
 
 def found_before(keys: np.ndarray) -> np.ndarray:
@@ -52,17 +52,25 @@ def found_before(keys: np.ndarray) -> np.ndarray:
     return mark
 
 
-def inside_repeated_grams(hashes: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
-    """Marks the words that lie in an n-gram found at least twice in their text."""
-    inside = np.zeros(len(hashes), bool)
-    if len(hashes) < n:
-        return inside
-    keys = mix(gram_hashes(hashes, n) + text[: len(hashes) - n + 1].astype(np.uint64) * HASH_BASE)
-    whole = np.flatnonzero(text[: len(keys)] == text[n - 1 :])
-    starts = whole[found_twice(keys[whole])]
-    for i in range(n):
-        inside[starts + i] = True
-    return inside
+def inside_repeated_grams(hashes: np.ndarray, text: np.ndarray, lengths: Iterable[int]) -> dict[int, np.ndarray]:
+    """For each length, marks the words that lie in an n-gram found at least twice in their text.
+
+    A repeated n-gram begins with a repeated shorter one, so each length looks
+    only where the one before it found something.
+    """
+    marks, starts = {}, np.arange(len(hashes))
+    for n in sorted(lengths):
+        starts = starts[: np.searchsorted(starts, len(hashes) - n, "right")]
+        starts = starts[text[starts] == text[starts + n - 1]]
+        keys = text[starts].astype(np.uint64)
+        for i in range(n):
+            keys *= HASH_BASE
+            keys += hashes[starts + i]
+        starts = starts[found_twice(mix(keys))]
+        marks[n] = np.zeros(len(hashes), bool)
+        for i in range(n):
+            marks[n][starts + i] = True
+    return marks
 
 
 def measure_block(block: TextBlock) -> list[np.ndarray]:
@@ -70,9 +78,8 @@ def measure_block(block: TextBlock) -> list[np.ndarray]:
     data, offsets = block.data, block.offsets
     words = find_words(data, offsets)
     text = words.text_of()
-    chars = np.zeros(len(data) + 1, np.int64)
-    np.cumsum((data & 0xC0) != 0x80, out=chars[1:])
-    word_chars = chars[words.end] - chars[words.start]
+    first_bytes = (data & 0xC0) != 0x80
+    word_chars = marks_before(first_bytes, words.end) - marks_before(first_bytes, words.start)
     hashes = span_hashes(data, words.start, words.end)
 
     breaks = np.flatnonzero(data == 10)
@@ -89,15 +96,15 @@ def measure_block(block: TextBlock) -> list[np.ndarray]:
     line_chars = all_word_chars[np.searchsorted(words.start, ends)] - all_word_chars[word_at]
     lines = np.searchsorted(line_text, np.arange(len(offsets)))
 
-    symbols = np.append(0, np.cumsum(SYMBOLS[data]))
+    repeated = inside_repeated_grams(hashes, text, {WINDOW, *GRAM_LIMITS})
     return [
         np.diff(words.first),
         sums_per_text(word_chars, words.first),
-        symbols[offsets[1:]] - symbols[offsets[:-1]],
+        np.diff(marks_before(SYMBOLS[data], offsets)),
         sums_per_text(again, lines),
-        sums_per_text(inside_repeated_grams(hashes, text, WINDOW), words.first),
+        sums_per_text(repeated[WINDOW], words.first),
         sums_per_text(again * line_chars, lines),
-        *(sums_per_text(inside_repeated_grams(hashes, text, n) * word_chars, words.first) for n in GRAM_LIMITS),
+        *(sums_per_text(repeated[n] * word_chars, words.first) for n in GRAM_LIMITS),
     ]
 
 
