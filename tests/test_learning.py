@@ -32,6 +32,21 @@ def test_predictions_cover_exactly_the_unknown_flags(spark):
     assert got.where(~F.col("predicted").isin(1, 2)).count() == 0
 
 
+def test_features_are_worked_out_once_for_all_models(spark, monkeypatch):
+    feed = os.path.join(data_root(), "sf0.001")
+    features = learning.trip_features(spark, feed)
+    seen = spark.sparkContext.accumulator(0)
+
+    def noted(calls: float) -> float:
+        seen.add(1)
+        return calls
+
+    counted = features.withColumn("calls", F.udf(noted, "double")("calls"))
+    monkeypatch.setattr(learning, "trip_features", lambda *_: counted)
+    learning.amenity_flag_prediction(spark, feed).collect()
+    assert seen.value == features.count()
+
+
 def test_station_clusters_cover_every_station_with_departures(spark):
     feed = os.path.join(data_root(), "sf0.001")
     clusters = learning.station_profile_clusters(spark, feed, k=3)
