@@ -3,6 +3,7 @@
 import itertools
 
 from feedkit import rows, write_feed
+from pyspark.sql import functions as F
 
 from railgrid.operators.graph import bfs_levels, follow_to_root, transitive_closure
 from railgrid.plans import network
@@ -35,6 +36,19 @@ def test_transitive_closure_and_bfs_match_brute_force(spark):
     assert levels == {"b": 1, "c": 2, "a": 3, "d": 3, "g": 4}
 
 
+def test_bfs_works_out_its_edges_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def noted(node: str) -> str:
+        seen.add(1)
+        return node
+
+    chain = spark.createDataFrame([(str(i), str(i + 1)) for i in range(5)], "src string, dst string")
+    levels = bfs_levels(chain.select(F.udf(noted, "string")("src").alias("src"), "dst"), "0")
+    assert dict(rows(levels)) == {str(i): i for i in range(1, 6)}
+    assert seen.value == 5
+
+
 def test_stop_root_station_follows_several_levels(spark):
     stops = [
         {"stop_id": "ST", "parent_station": None},
