@@ -1,11 +1,13 @@
 """Iterative graph operators against brute force on small graphs."""
 
 import itertools
+import random
 
 from feedkit import rows, write_feed
 from pyspark.sql import functions as F
 
-from railgrid.operators.graph import bfs_levels, follow_to_root, transitive_closure
+from railgrid.operators import graph
+from railgrid.operators.graph import bfs_levels, follow_to_root, reachable_counts, transitive_closure
 from railgrid.plans import network
 
 
@@ -49,6 +51,27 @@ def test_bfs_works_out_its_edges_once(spark):
     assert seen.value == 5
 
 
+def test_reachable_counts_follow_paths_between_components_only(spark, monkeypatch):
+    """Two rings of stations, a way from one to the other and a branch: a closure of single stations would have 100 pairs more."""
+    ring = lambda name, n: [(f"{name}{i}", f"{name}{(i + 1) % n}") for i in range(n)]
+    edges = {*ring("a", 8), *ring("b", 6), ("a3", "b2"), ("b1", "x"), ("x", "y"), ("z", "a0")}
+    followed = []
+    monkeypatch.setattr(graph, "transitive_closure", lambda e: followed.append(out := transitive_closure(e)) or out)
+    got = dict(rows(reachable_counts(spark.createDataFrame(list(edges), "src string, dst string"))))
+    closure = _brute_closure(edges)
+    assert got == {n: sum(a == n for a, _ in closure) for e in edges for n in e}
+    # z, a, b, x and y stand in a row.
+    assert followed[0].count() == 10
+
+
+def test_reachable_counts_match_brute_force_on_a_random_graph(spark):
+    draw = random.Random(5)
+    edges = {(a, b) for a, b in ((draw.randrange(25), draw.randrange(25)) for _ in range(32)) if a != b}
+    closure = _brute_closure(edges)
+    got = dict(rows(reachable_counts(spark.createDataFrame(list(edges), "src long, dst long"))))
+    assert got == {n: sum(a == n for a, _ in closure) for e in edges for n in e}
+
+
 def test_stop_root_station_follows_several_levels(spark):
     stops = [
         {"stop_id": "ST", "parent_station": None},
