@@ -32,21 +32,35 @@ def test_predictions_cover_exactly_the_unknown_flags(spark):
     assert got.where(~F.col("predicted").isin(1, 2)).count() == 0
 
 
-def test_features_are_worked_out_once_for_all_models(spark, monkeypatch):
-    feed = os.path.join(data_root(), "sf0.001")
-    features = learning.trip_features(spark, feed)
+def counted_rows(spark, frame, column):
+    """``frame`` with ``column`` passed through a function, and the number of rows that went through it so far."""
     seen = spark.sparkContext.accumulator(0)
 
-    def noted(calls: float) -> float:
+    def noted(value: float) -> float:
         seen.add(1)
-        return calls
+        return value
 
-    counted = features.withColumn("calls", F.udf(noted, "double")("calls"))
+    return frame.withColumn(column, F.udf(noted, "double")(column)), seen
+
+
+def test_features_are_worked_out_once_for_all_models(spark, monkeypatch):
+    feed = os.path.join(data_root(), "sf0.001")
+    features = learning.trip_features(spark, feed)
+    counted, seen = counted_rows(spark, features, "calls")
     monkeypatch.setattr(learning, "trip_features", lambda *_: counted)
     learning.amenity_flag_prediction(spark, feed).collect()
     assert seen.value == features.count()
 
 
+def test_profiles_are_worked_out_once_for_all_passes(spark, monkeypatch):
+    feed = os.path.join(data_root(), "sf0.001")
+    profiles = learning.station_hour_profiles(spark, feed)
+    counted, seen = counted_rows(spark, profiles, "h08")
+    monkeypatch.setattr(learning, "station_hour_profiles", lambda *_: counted)
+    learning.station_profile_clusters(spark, feed).collect()
+    assert seen.value == profiles.count()
+
+
 def test_station_clusters_cover_every_station_with_departures(spark):
     feed = os.path.join(data_root(), "sf0.001")
     clusters = learning.station_profile_clusters(spark, feed, k=3)
