@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from railgrid.plans.network import earliest_arrival
+from railgrid.plans.network import _dated_calls, earliest_arrival
 from tests.feedkit import write_feed
 
 EVERY_DAY = {d: 1 for d in ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")}
@@ -53,3 +53,22 @@ def test_rules_between_two_trips_come_before_the_station_s(spark):
     trips = {"in": [("A", "08:00"), ("B", "08:10")], "held": [("B", "08:11"), ("C", "08:20")], "barred": [("B", "08:40"), ("D", "08:50")], "next": [("B", "08:50"), ("D", "09:00")]}
     rules = [("B", "B", 2, 900), ("B", "B", 1, None, "in", "held"), ("B", "B", 3, None, "in", "barred")]
     assert journeys(spark, trips, rules) == {"B": 490, "C": 500, "D": 540}
+
+
+def test_calls_stay_in_place_while_times_are_worked_out(spark):
+    """Stored calls are grouped by run without moving them, as every round does."""
+    feed = write_feed({
+        "stops": [{"stop_id": s, "location_type": 1} for s in "AB"],
+        "calendar": SERVICES,
+        "trips": [{"trip_id": "t", "service_id": "daily"}],
+        "stop_times": [{"trip_id": "t", "stop_sequence": i, "stop_id": s, "departure_time": f"08:0{i}:00"} for i, s in enumerate("AB")],
+    })
+    rules = spark.createDataFrame([], "station_id string, from_trip_id string, trip_id string")
+    stations = spark.createDataFrame([("A", "A"), ("B", "B")], "stop_id string, station_id string")
+    calls = _dated_calls(spark, feed, "20260316", stations, rules, rules).persist()
+    assert calls.count() == 4  # two calls on each of two service days
+    runs = calls.groupBy("trip_id", "shift").count()
+    plan = runs._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan.split("InMemoryRelation")[0]
+    assert sorted(r["count"] for r in runs.collect()) == [2, 2]
+    calls.unpersist()
