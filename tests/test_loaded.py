@@ -1,6 +1,8 @@
 """The loaded form: '' as NULL, first row per key in table order, NULL keys kept."""
 
-from feedkit import rows, write_feed
+import os
+
+from feedkit import rows, write_feed, write_table
 
 from railgrid.sources.loaded import loaded
 
@@ -94,3 +96,14 @@ def test_many_files_are_numbered_through_a_join(spark):
              _st("K", 1, "S", "08:00:00"), _st("K", 1, "S", "09:00:00"), _st("K", 1, "S", "10:00:00")]
     feed = write_feed({"stop_times": calls}, chunks={"stop_times": [4, 1, 1]})
     assert rows(reports.peak_hour(spark, feed)) == [(5, 3), (8, 1)]
+
+
+def test_rows_are_grouped_without_their_file_s_path(spark):
+    """A table of two files in a folder with a space in its name: file order counts, but no row carries a path."""
+    root = os.path.join(write_feed({}), "my feed é %20")
+    os.makedirs(root)
+    write_table(root, "stop_times", [_st("T1", 1, "A", "08:00:00"), _st("T1", 1, "B", "07:00:00")], chunks=[1, 1])
+    got = loaded(spark, root, "stop_times", ["trip_id", "stop_id"])
+    assert rows(got) == [("T1", "A")]
+    grouping = [line for line in got._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate" in line]
+    assert grouping and not any("_src_file" in line for line in grouping)
