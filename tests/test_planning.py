@@ -7,6 +7,7 @@ import random
 
 from railgrid.plans import planning, publishing, quality
 from railgrid.sources.feed import TABLE_NAMES
+from railgrid.sources.loaded import loaded
 from railgrid.sources.store import FeedStore, new_store
 from tests.feedkit import rows, write_feed
 
@@ -99,3 +100,17 @@ def test_operators_get_feeds_of_their_own(spark):
     both = {"agency": 1, "routes": 1, "trips": 1, "calendar": 1, "calendar_dates": 1, "feed_info": 1, "translations": 0}
     assert found == {"x": both | {"stops": 2, "stop_times": 1, "transfers": 1}, "y": both | {"stops": 3, "stop_times": 2, "transfers": 2}}
     assert set(found["x"]) == set(TABLE_NAMES)
+
+
+def test_operators_calls_are_read_once(spark):
+    """Stops and transfers follow from the calls as stored, not from the feed's calls again."""
+    feed, folder, readers = shared_feed(), new_store(spark, "test"), []
+
+    def write(name, found):
+        if any(f.endswith("/stop_times.parquet") for f in found.inputFiles()):
+            readers.append(name)
+        found.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(found.schema).parquet(f"{folder}/{name}")
+
+    publishing.write_operator_tables({name: loaded(spark, feed, name) for name in TABLE_NAMES}, write)
+    assert readers == ["stop_times"]
