@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import random
 
+import pyarrow as pa
+
 from railgrid.plans import planning, publishing, quality
 from railgrid.sources.feed import TABLE_NAMES
 from railgrid.sources.loaded import loaded
@@ -114,3 +116,45 @@ def test_operators_calls_are_read_once(spark):
 
     publishing.write_operator_tables({name: loaded(spark, feed, name) for name in TABLE_NAMES}, write)
     assert readers == ["stop_times"]
+
+
+def test_trains_of_random_days_match_a_count_by_hand(spark):
+    """Trips of services with different dates, counted over many batches, one row for each service, station and minute."""
+    rng = random.Random(8)
+    services = {f"s{i}": sorted(rng.sample(range(1, 29), rng.randint(1, 20))) for i in range(5)}
+    trips = [(f"s{rng.randrange(5)}", rng.choice("ABC"), at := rng.randrange(60), rng.choice("ABC"), at + rng.randint(1, 30)) for _ in range(80)]
+    feed = write_feed({
+        "stops": [{"stop_id": s} for s in "ABC"],
+        "calendar_dates": [{"service_id": s, "date": f"202602{d:02d}", "exception_type": 1} for s, days in services.items() for d in days],
+        "trips": [{"trip_id": f"t{i}", "service_id": t[0]} for i, t in enumerate(trips)],
+        "stop_times": [{"trip_id": f"t{i}", "stop_sequence": n, "stop_id": stop, "departure_time": f"{23 + at // 60}:{at % 60:02d}:00"}
+                       for i, t in enumerate(trips) for n, (stop, at) in enumerate((t[1:3], t[3:5]))],
+    })
+    expected = {}
+    for day in {d for days in services.values() for d in days}:
+        run = [t for t in trips if day in services[t[0]]]
+        ahead = [max(0, *(sum((t[1] == s and t[2] <= m) - (t[3] == s and t[4] <= m) for t in run) for m in range(90))) for s in "ABC"]
+        if run:
+            expected[day] = (len(run), sum(ahead))
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "7")
+    try:
+        assert {r[0].day: r[1:] for r in rows(planning.trains_needed(spark, feed))} == expected
+    finally:
+        spark.conf.set(size, before)
+
+
+def test_train_counts_are_not_repeated_for_each_date(spark, monkeypatch):
+    def count_rows(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([0]), pa.array([len(batch)]), pa.array([0])], ["date", "trips", "trains"])
+
+    monkeypatch.setattr(planning, "_trains_by_date", count_rows)
+    feed = write_feed({
+        "stops": [{"stop_id": s} for s in "AB"],
+        "calendar": [{"service_id": "s", **DAILY, "start_date": "20260101", "end_date": "20261231"}],
+        "trips": [{"trip_id": "t", "service_id": "s"}],
+        "stop_times": [{"trip_id": "t", "stop_sequence": i, "stop_id": s, "departure_time": f"0{8 + i}:00:00"} for i, s in enumerate("AB")],
+    })
+    assert [r[1] for r in rows(planning.trains_needed(spark, feed))] == [2]
