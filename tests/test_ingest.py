@@ -208,3 +208,19 @@ def test_a_small_load_reads_little_of_the_stored_rows(spark, tmp_path):
     feed = write_feed({"trips": [{"trip_id": t} for t in ("t07000", "t07002", "t07002x")]})
     report = {r.table_name: r.rows_inserted for r in ingest.feed_load(spark, feed, str(tmp_path)).collect()}
     assert report["trips"] == 1
+
+
+def test_only_differing_rows_are_compared_one_by_one(spark, monkeypatch):
+    columns = "a string, b string, n double"
+    original = spark.createDataFrame([(f"r{i}", None, i / 4) for i in range(50)] + [("x", None, 0.0), ("y", "y", None), ("y", "y", None)], columns)
+    # A value in the wrong column, and one copy too many of a row.
+    moved = original.where("a <> 'x'").unionByName(spark.createDataFrame([(None, "x", 0.0), ("y", "y", None)], columns))
+    assert ingest.compare_rows(original, moved) == (53, 54, 2)
+    assert ingest.compare_rows(original, original.limit(0)) == (53, 0, 0)
+
+    compared = []
+    rows_but = type(original).exceptAll
+    monkeypatch.setattr(type(original), "exceptAll", lambda a, b: compared.append(a.count()) or rows_but(a, b))
+    assert ingest.csv_roundtrip(spark, _feed()).where("mismatched_rows <> 0").isEmpty() and compared == []
+    ingest.compare_rows(original, moved)
+    assert len(compared) == 1 and compared[0] < 10
