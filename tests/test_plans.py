@@ -1,6 +1,7 @@
 """Plan shape: built-in operators only, pruned scans, no cartesian products."""
 
 import os
+import re
 
 from conftest import data_root
 
@@ -60,3 +61,10 @@ def test_bucketed_layout_joins_without_an_exchange(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     assert "SortMergeJoin" in plan
     assert "Exchange" not in plan
+
+
+def test_route_counts_move_calls_only_to_their_trips(spark):
+    """No grouping of calls by trip and stop comes before they meet their trips."""
+    plan = _plan(trips.route_trip_counts(spark, os.path.join(data_root(), "sf0.001")))
+    assert "Exchange hashpartitioning" in plan
+    assert not re.search(r"hashpartitioning\(trip_id#\d+, stop_id#", plan)
