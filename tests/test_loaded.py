@@ -1,6 +1,7 @@
 """The loaded form: '' as NULL, first row per key in table order, NULL keys kept."""
 
 import os
+import sys
 
 from feedkit import rows, write_feed, write_table
 
@@ -107,3 +108,16 @@ def test_rows_are_grouped_without_their_file_s_path(spark):
     assert rows(got) == [("T1", "A")]
     grouping = [line for line in got._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate" in line]
     assert grouping and not any("_src_file" in line for line in grouping)
+
+
+def test_only_calls_whose_key_repeats_are_moved(spark, monkeypatch):
+    calls = [_st("T1", 1, "A", "08:00:00"), _st("T1", 2, "B", "08:10:00"), _st("T2", 1, "C", ""), _st("T1", 1, "Z", "09:00:00"),
+             _st(None, 1, "D", ""), _st("", 1, "E", "")]
+    feed = write_feed({"stop_times": calls}, chunks={"stop_times": [2, 4]})
+    got = loaded(spark, feed, "stop_times", ["trip_id", "stop_id"])
+    assert sorted(rows(got), key=str) == [("T1", "A"), ("T1", "B"), ("T2", "C"), (None, "D"), (None, "E")]
+    union, kinds = got._jdf.queryExecution().optimizedPlan().toString().split("Join LeftSemi"), ("Union", "Join LeftAnti")
+    assert union[0].startswith(kinds[0]) and "Aggregate" not in union[0].split(kinds[1])[0]
+    # With few places for marks, keys share them, and the rows are the same.
+    monkeypatch.setattr(sys.modules[loaded.__module__], "MARKS", 1)
+    assert sorted(r[0] for r in rows(loaded(spark, feed, "stop_times", ["stop_id"]))) == ["A", "B", "C", "D", "E"]
