@@ -6,9 +6,10 @@ import math
 import random
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from railgrid.plans import planning, publishing, quality
-from railgrid.sources.feed import TABLE_NAMES
+from railgrid.sources.feed import TABLE_NAMES, spec
 from railgrid.sources.loaded import loaded
 from railgrid.sources.store import FeedStore, new_store
 from tests.feedkit import rows, write_feed
@@ -158,3 +159,14 @@ def test_train_counts_are_not_repeated_for_each_date(spark, monkeypatch):
         "stop_times": [{"trip_id": "t", "stop_sequence": i, "stop_id": s, "departure_time": f"0{8 + i}:00:00"} for i, s in enumerate("AB")],
     })
     assert [r[1] for r in rows(planning.trains_needed(spark, feed))] == [2]
+
+
+def test_rows_with_all_parents_are_checked_in_place(spark):
+    calls = [{"trip_id": t, "stop_sequence": n, "stop_id": s} for n, (t, s) in enumerate([("T", "S"), ("T", "gone"), ("T", None), ("U", "S")])]
+    feed = write_feed({"trips": [{"trip_id": "T"}, {"trip_id": "U"}], "stops": [{"stop_id": "S"}], "stop_times": calls})
+    parents = {name: loaded(spark, feed, name).withColumn("kept", F.expr(f"{spec(name).key[0]} <> 'U'")) for name in ("trips", "stops")}
+    checked = publishing.with_faults(loaded(spark, feed, "stop_times"), "stop_times", parents)
+    found = {r.stop_sequence: [(f.fk_column, f.missing_value, f.orphan) for f in r.faults] for r in checked.collect()}
+    assert found == {0: [], 1: [("stop_times.stop_id", "gone", True)], 2: [], 3: [("stop_times.trip_id", "U", False)]}
+    sound = checked._jdf.queryExecution().optimizedPlan().children().apply(0).toString()
+    assert "_marks" in sound and "_key0" not in sound
